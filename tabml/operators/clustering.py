@@ -9,6 +9,7 @@ the plan does not grow with the rounds.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -20,19 +21,25 @@ from pyspark.sql import functions as F
 from tabml.functions.hashing import seeded_uniform
 from tabml.operators.tiles import tiled
 
+log = logging.getLogger(__name__)
+
 
 def nearest_centre(features: Sequence[str | Column], centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
-    """(index, squared distance) of the nearest centre; ties go to the lowest index."""
-    cols = [F.col(f) if isinstance(f, str) else f for f in features]
-    candidates = []
-    for i, c in enumerate(centres):
-        d2 = None
-        for x, v in zip(cols, c, strict=True):
-            term = (x - F.lit(float(v))) * (x - F.lit(float(v)))
-            d2 = term if d2 is None else d2 + term
-        candidates.append(F.struct(d2.alias("d2"), F.lit(i).alias("idx")))
-    best = F.array_min(F.array(*candidates))
-    return best["idx"], best["d2"]
+    """(index, squared distance) of the nearest centre; ties go to the lowest index.
+
+    The centres travel as one array literal, which generated code references rather than
+    inlines, so the iterations of a fit reuse one compiled plan instead of compiling a new
+    one per set of centres."""
+    cols = [(F.col(f) if isinstance(f, str) else f).cast("double") for f in features]
+    x = F.array(*cols)
+    table = F.lit([[float(v) for v in c] for c in centres])
+
+    def sq_dist(c: Column) -> Column:
+        return F.aggregate(F.zip_with(c, x, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
+
+    d2 = F.transform(table, sq_dist)
+    best = F.array_min(d2)
+    return (F.array_position(d2, best) - 1).cast("int"), best
 
 
 def _feature_cols(features: Sequence[str | Column]) -> list[Column]:
@@ -57,6 +64,7 @@ def kmeans_plus_plus(
             pool = data
         else:
             _, d2 = nearest_centre(names, [c for _, c in chosen])
+            d2 = F.coalesce(d2, F.lit(0.0))
             taken = [c for c, _ in chosen]
             pool = data.filter(~F.col("_key").isin(taken))
             score = F.when(d2 > 0, -F.log(u) / d2)
@@ -113,6 +121,7 @@ def lloyd(
                 new[c] = [pick[n] for n in names]
         move = float(np.max(np.sqrt(np.sum((new - cur) ** 2, axis=1)))) if k else 0.0
         cur = new
+        log.info("k-means round %d: largest centre move %.3g", rounds, move)
         if move <= tol:
             converged = True
         # once within tolerance, continue until the assignment no longer changes, so

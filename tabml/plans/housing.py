@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.vectors import missing_to_null
+from tabml.operators import clustering, neighbors, pca
 from tabml.operators.clustering import nearest_centre
 from tabml.operators.metrics import cluster_indices, one_row, purity_and_ari
 from tabml.operators.preprocess import MedianImputer, StandardScaler
@@ -257,3 +258,134 @@ def kmeans_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.select(
         "block_id", F.col("county_code").alias("own_county"), code_of.alias("nearest_county"), F.sqrt(d2).alias("distance")
     )
+
+
+# ---------------------------------------------------------------- components and neighbours
+
+
+def _filled_blocks(spark: SparkSession, data_dir: str, extra=()):
+    from tabml.plans.regression import HOUSE_FEATURES
+
+    blocks = current_blocks(spark, data_dir, [*HOUSE_FEATURES, *extra])
+    imputer = MedianImputer.fit(blocks, HOUSE_FEATURES)
+    return blocks, imputer.columns(), HOUSE_FEATURES
+
+
+def pca_scores(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Scores of every current block on the first three principal components of its
+    median-filled, centred features; written as CSV with header PC1..PC3."""
+    blocks, cols, _ = _filled_blocks(spark, data_dir)
+    model = pca.fit_pca(blocks, cols, k)
+    scores = model.scores(cols)
+    out = blocks.select("block_id", *[s.alias(f"pc{j + 1}") for j, s in enumerate(scores)])
+    out.select(*[F.col(f"pc{j + 1}").alias(f"PC{j + 1}") for j in range(k)]).write.mode("overwrite").option(
+        "header", True
+    ).csv(output_path(spark, "block_pca_scores"))
+    return out
+
+
+def pca_loadings_report(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Loadings of the first k components of the current blocks' median-filled features,
+    one row per component and feature; also written as CSV with one row per component."""
+    blocks, cols, names = _filled_blocks(spark, data_dir)
+    model = pca.fit_pca(blocks, cols, k)
+    wide = spark.createDataFrame(
+        [(j + 1, *[float(v) for v in model.components[j]]) for j in range(len(model.components))],
+        ", ".join(["component int", *[f"{n} double" for n in names]]),
+    )
+    wide.coalesce(1).write.mode("overwrite").option("header", True).csv(output_path(spark, "block_pca_loadings"))
+    return spark.createDataFrame(
+        [(j + 1, names[i], float(model.components[j, i])) for j in range(len(model.components)) for i in range(len(names))],
+        "component int, feature string, loading double",
+    )
+
+
+def pca_reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruction MSE and pooled R2 of the current blocks' features from the top k
+    components, k = 1..8, all computed in one aggregate over the data."""
+    blocks, cols, names = _filled_blocks(spark, data_dir)
+    model = pca.fit_pca(blocks, cols)
+    d = len(names)
+    aggs = []
+    for k in range(1, d + 1):
+        rec = model.truncate(k).reconstruction(cols)
+        sse = None
+        for c, r in zip(cols, rec):
+            term = (c - r) * (c - r)
+            sse = term if sse is None else sse + term
+        aggs.append(F.sum(sse).alias(f"sse{k}"))
+    row = blocks.agg(F.count("*").alias("n"), *aggs, *[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(cols)]).first()
+    n = int(row["n"])
+    sst = sum((row[f"v{i}"] or 0.0) for i in range(d)) * n
+    out = []
+    for k in range(1, d + 1):
+        sse = float(row[f"sse{k}"])
+        out.append((k, sse / (n * d), 1.0 if sst == 0 else 1.0 - sse / sst))
+    return spark.createDataFrame(out, "k int, mse double, r2 double")
+
+
+def pca_variance_ratio_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance of newer blocks (surveyed from 2023) explained by components fitted on
+    older blocks: fitted variance over the newer blocks' total sample variance, per
+    component, with the running sum."""
+    from tabml.functions.timeutil import utc_instant
+
+    blocks, cols, _ = _filled_blocks(spark, data_dir, ["surveyed_at"])
+    older = blocks.filter(F.col("surveyed_at") < utc_instant(2023))
+    newer = blocks.filter(F.col("surveyed_at") >= utc_instant(2023))
+    model = pca.fit_pca(older, cols)
+    total = pca.total_sample_variance(newer, cols)
+    return spark.createDataFrame(
+        [(c, v, r, cum) for c, v, r, cum in pca.explained_table(model, total)],
+        "component int, fitted_variance double, ratio double, cumulative double",
+    )
+
+
+def _survey_split(spark: SparkSession, data_dir: str, extra=()):
+    from tabml.functions.timeutil import utc_instant
+
+    blocks = current_blocks(spark, data_dir, ["longitude", "latitude", "surveyed_at", *extra])
+    in_2025 = (F.col("surveyed_at") >= utc_instant(2025)) & (F.col("surveyed_at") < utc_instant(2026))
+    return blocks.filter(~in_2025), blocks.filter(in_2025)
+
+
+def knn_join_manhattan(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each block surveyed in 2025, its k nearest earlier-surveyed blocks by Manhattan
+    distance on longitude and latitude (ties to the lower block_id)."""
+    train, query = _survey_split(spark, data_dir)
+    nn = neighbors.knn_join(train, query, "block_id", "block_id", ["longitude", "latitude"], k, "manhattan")
+    return nn.select("query_id", "rank", "neighbour_id", "distance")
+
+
+def knn_regress(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """House value of blocks surveyed in 2025 as the inverse-distance weighted mean of
+    their 5 nearest other blocks on standardised location, income and age."""
+    feats = ("longitude", "latitude", "median_income", "housing_median_age")
+    train, query = _survey_split(spark, data_dir, ["median_income", "housing_median_age", "median_house_value"])
+    scaler = StandardScaler.fit(train, feats)
+    cols = [scaler.column(j) for j in range(len(feats))]
+    nn = neighbors.knn_join(train, query, "block_id", "block_id", cols, k, "euclidean", train_value=F.col("median_house_value"))
+    est = neighbors.knn_regress(nn, weighted=True)
+    return query.select(F.col("block_id").alias("query_id")).join(est, "query_id", "left").select(
+        F.col("query_id").alias("block_id"), F.coalesce(F.col("estimate"), F.lit(0.0)).alias("estimate")
+    )
+
+
+def block_geo_kmeans(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 42) -> DataFrame:
+    """Geographic k-means of current blocks on standardised longitude and latitude; one
+    row per cluster with size, centroid and total inertia; each block's cluster is written."""
+    blocks = current_blocks(spark, data_dir, ["longitude", "latitude"])
+    scaler = StandardScaler.fit(blocks, ["longitude", "latitude"])
+    z = blocks.select("block_id", scaler.column(0).alias("zlon"), scaler.column(1).alias("zlat")).cache()
+    start = [x for _, x in clustering.kmeans_plus_plus(z, "block_id", ["zlon", "zlat"], k, seed)]
+    centres, _ = clustering.lloyd(z, ["zlon", "zlat"], start, key="block_id", seed=seed)
+    idx, d2 = clustering.assign(z, ["zlon", "zlat"], centres)
+    labelled = z.select("block_id", idx.cast("int").alias("cluster"), d2.alias("d2"))
+    labelled.select("block_id", "cluster").write.mode("overwrite").parquet(output_path(spark, "block_geo_clusters"))
+    stats = labelled.groupBy("cluster").agg(F.count("*").alias("size"), F.sum("d2").alias("w")).collect()
+    inertia = float(sum(r["w"] for r in stats))
+    z.unpersist()
+    return spark.createDataFrame(
+        [(int(r["cluster"]), int(r["size"]), float(centres[r["cluster"]][0]), float(centres[r["cluster"]][1]), inertia) for r in stats],
+        "cluster int, size long, centroid_lon double, centroid_lat double, inertia double",
+    )
