@@ -208,6 +208,8 @@ def one_row(spark, values: dict) -> DataFrame:
             t = "long"
         elif isinstance(v, str):
             t = "string"
+        elif v is None and k in ("n_test", "n_train", "n"):
+            t = "long"
         else:
             t = "double"
         fields.append(f"`{k}` {t}")
