@@ -2,9 +2,9 @@
 exact silhouette.
 
 Assignment is one projection: the nearest of k centres by squared distance, ties to the
-lowest index, as `array_min` over (distance, index) structs. Each Lloyd round is one
-grouped aggregate returning k rows; every round is built from the same cached input, so
-the plan does not grow with the rounds.
+lowest index, as `array_min` over (distance, index) structs. Lloyd rounds run over cached
+dense blocks: each round is one tree reduction returning k x d sums, so rounds neither
+re-plan a query nor grow a lineage.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.functions.hashing import seeded_uniform
+from tabml.operators.blocks import pack_blocks, tree_sum
 from tabml.operators.tiles import tiled
 
 log = logging.getLogger(__name__)
@@ -81,6 +82,25 @@ def kmeans_plus_plus(
     return chosen
 
 
+def _lloyd_sums(b: dict, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per-centre coordinate sums and member counts of one block, each row assigned to
+    its nearest centre by squared distance (ties to the lowest index)."""
+    x = b["x"]
+    k, d = centres.shape
+    sums = np.zeros((k, d))
+    counts = np.zeros(k)
+    step = max(1, 4_000_000 // max(1, k * d))
+    for s in range(0, len(x), step):
+        chunk = x[s : s + step]
+        diff = chunk[:, None, :] - centres[None, :, :]
+        idx = np.argmin(np.einsum("nkd,nkd->nk", diff, diff), axis=1)
+        onehot = np.zeros((len(chunk), k))
+        onehot[np.arange(len(chunk)), idx] = 1.0
+        sums += onehot.T @ chunk
+        counts += onehot.sum(axis=0)
+    return sums, counts
+
+
 def lloyd(
     df: DataFrame,
     features: Sequence[str | Column],
@@ -92,43 +112,39 @@ def lloyd(
 ) -> tuple[np.ndarray, int]:
     """Lloyd rounds from the given centres until no centre moves more than tol (L2),
     then on until assignments are stable, within max_iter rounds in all. An empty
-    cluster restarts at a seeded random row. Returns (centres, rounds)."""
+    cluster restarts at a seeded random row. Returns (centres, rounds).
+
+    Rows are packed once into cached dense blocks; each round is one tree reduction that
+    returns k x d sums and k counts, so a round costs one pass and no query planning."""
     cols = _feature_cols(features)
     names = [f"f{j}" for j in range(len(cols))]
-    keep = [F.col(key).alias("_key")] if key else []
-    data = df.select(*keep, *[c.alias(n) for c, n in zip(cols, names)]).cache()
+    blocks = pack_blocks(df, cols)
     cur = np.array(centres, dtype=float)
     k = len(cur)
     rounds = 0
     converged = False
-    for rounds in range(1, max_iter + 1):
-        idx, _ = nearest_centre(names, cur.tolist())
-        stats = (
-            data.select(idx.alias("c"), *names)
-            .groupBy("c")
-            .agg(F.count("*").alias("n"), *[F.avg(n).alias(n) for n in names])
-            .collect()
-        )
-        new = cur.copy()
-        seen = set()
-        for r in stats:
-            new[r["c"]] = [r[n] for n in names]
-            seen.add(r["c"])
-        for c in range(k):
-            if c not in seen:
-                u = seeded_uniform(f"{seed}:empty:{rounds}:{c}", F.col("_key") if key else F.monotonically_increasing_id())
-                pick = data.agg(F.min_by(F.struct(*names), u).alias("p")).first()["p"]
+    try:
+        for rounds in range(1, max_iter + 1):
+            sums, counts = tree_sum(blocks, lambda b, c=cur: _lloyd_sums(b, c))
+            new = cur.copy()
+            filled = counts > 0
+            new[filled] = sums[filled] / counts[filled, None]
+            for c in np.flatnonzero(~filled):
+                ident = F.col(key) if key else F.monotonically_increasing_id()
+                u = seeded_uniform(f"{seed}:empty:{rounds}:{c}", ident)
+                pick = df.agg(F.min_by(F.struct(*[c_.alias(n) for c_, n in zip(cols, names)]), u).alias("p")).first()["p"]
                 new[c] = [pick[n] for n in names]
-        move = float(np.max(np.sqrt(np.sum((new - cur) ** 2, axis=1)))) if k else 0.0
-        cur = new
-        log.info("k-means round %d: largest centre move %.3g", rounds, move)
-        if move <= tol:
-            converged = True
-        # once within tolerance, continue until the assignment no longer changes, so
-        # every centre is the mean of its final members
-        if converged and move <= 1e-9:
-            break
-    data.unpersist()
+            move = float(np.max(np.sqrt(np.sum((new - cur) ** 2, axis=1)))) if k else 0.0
+            cur = new
+            log.info("k-means round %d: largest centre move %.3g", rounds, move)
+            if move <= tol:
+                converged = True
+            # once within tolerance, continue until the assignment no longer changes, so
+            # every centre is the mean of its final members
+            if converged and move <= 1e-9:
+                break
+    finally:
+        blocks.unpersist()
     return cur, rounds
 
 

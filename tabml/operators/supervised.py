@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,8 +70,10 @@ def _design(features, medians, mean, std) -> list[Column]:
 def fit_least_squares(train: DataFrame, features: Sequence[str], target: str) -> FittedModel:
     """Training medians, training mean and population deviation, intercept first; weights
     minimise squared error (a small ridge is added only if the system is singular)."""
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     medians, mean, std = _prepared(train, features)
     g = gram(train, _design(features, medians, mean, std), F.col(target).cast("double"))
+    train.unpersist()
     w, _ = solve_normal_equations(g)
     return FittedModel("linear", target, tuple(features), tuple(map(float, w)), mean, std, medians)
 
@@ -89,9 +92,13 @@ def fit_logistic(
     solver 'descent' runs exactly `epochs` gradient steps from zero; 'newton' converges
     to the minimum of mean log loss + (l2 / (2n)) * ||w without intercept||^2.
     """
+    # medians, scaling and packing each scan the training rows: keep them for the fit
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     medians, mean, std = _prepared(train, features)
     design = _design(features, medians, mean, std)
     blocks = logistic.pack_blocks(train, design, F.col(label))
+    blocks.count()
+    train.unpersist()
     mask = np.ones(len(design))
     mask[0] = 0.0
     try:
