@@ -18,6 +18,45 @@ CHURN_KNN_FEATURES = ("credit_score", "age", "tenure", "balance", "num_products"
 BANK_NUMERIC = ("credit_score", "age", "tenure", "balance", "num_products", "has_card", "is_active", "estimated_salary")
 
 
+# DuckDB statement of what split_assignments returns: seeded order by the first 15 hex
+# digits of md5('42:<customer_id>'), the first floor(0.2n + 0.5) rows (within 1..n-1)
+# form the test side, and positions count within each side.
+SPLIT_ASSIGNMENTS_SQL = """
+WITH hashed AS (
+    SELECT customer_id,
+           ('0x' || substr(md5('42:' || CAST(customer_id AS VARCHAR)), 1, 15))::BIGINT AS h
+    FROM bank_customers
+), ranked AS (
+    SELECT customer_id,
+           row_number() OVER (ORDER BY h, customer_id) - 1 AS rk,
+           greatest(1, least(count(*) OVER () - 1, CAST(floor(count(*) OVER () * 0.2 + 0.5) AS BIGINT))) AS m
+    FROM hashed
+)
+SELECT customer_id,
+       CASE WHEN rk < m THEN 'test' ELSE 'train' END AS split,
+       CAST(CASE WHEN rk < m THEN rk ELSE rk - m END AS BIGINT) AS position
+FROM ranked
+"""
+
+# DuckDB statement of the geography and gender vocabularies: distinct stored values,
+# indexed in order of the lowest customer_id holding them.
+ONE_HOT_VOCABULARY_SQL = """
+WITH pairs AS (
+    SELECT 'geography' AS column_name, geography AS value, customer_id FROM bank_customers
+    UNION ALL
+    SELECT 'gender', gender, customer_id FROM bank_customers
+), distinct_values AS (
+    SELECT column_name, value, min(customer_id) AS first_key, count(*) AS n_rows
+    FROM pairs WHERE value IS NOT NULL GROUP BY column_name, value
+)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY first_key, value) - 1 AS INTEGER) AS idx,
+       column_name || '__' || value AS feature_name,
+       CAST(n_rows AS BIGINT) AS n_rows
+FROM distinct_values
+"""
+
+
 def split_assignments(spark: SparkSession, data_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Every bank customer assigned to train or test with exact sizes by a seeded shuffle,
     with its position within its side."""

@@ -3,6 +3,8 @@ and geographic grouping."""
 
 from __future__ import annotations
 
+import hashlib
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,69 @@ PROFILE_FEATURES = (
 SIX_FEATURES = ("housing_median_age", "total_rooms", "total_bedrooms", "population", "households", "median_income")
 
 
+# DuckDB statement of the seeded block sample: current blocks ordered by the first 15 hex
+# digits of md5('42:<block_id>'), the first 5000 kept.
+SAMPLE_EXACT_SQL = """
+WITH current_blocks AS (
+    SELECT * FROM housing_blocks
+    QUALIFY row_number() OVER (PARTITION BY block_id ORDER BY ingested_at DESC) = 1
+)
+SELECT block_id, county_code, median_income, median_house_value, ingested_at
+FROM current_blocks
+ORDER BY ('0x' || substr(md5('42:' || CAST(block_id AS VARCHAR)), 1, 15))::BIGINT, block_id
+LIMIT 5000
+"""
+
+# DuckDB statement of the per-county delivery checks.
+DELIVERY_QUALITY_SQL = """
+WITH distinct_rows AS (SELECT DISTINCT * FROM housing_blocks),
+per_rows AS (SELECT county_code, count(*) AS n_rows FROM housing_blocks GROUP BY county_code),
+per_distinct AS (
+    SELECT county_code,
+           count(*) AS n_distinct,
+           count(DISTINCT block_id) AS blocks,
+           count(DISTINCT (block_id, ingested_at)) AS versions,
+           count(*) FILTER (WHERE ingested_at > surveyed_at + INTERVAL 30 DAY) AS late,
+           count(*) FILTER (WHERE total_bedrooms IS NULL OR isnan(total_bedrooms)) AS bedrooms_missing,
+           count(*) FILTER (WHERE ocean_proximity IS NULL OR ocean_proximity <> upper(trim(ocean_proximity)))
+               AS proximity_nonstandard,
+           count(*) FILTER (WHERE median_house_value >= 650001) AS value_capped
+    FROM distinct_rows GROUP BY county_code
+)
+SELECT r.county_code,
+       CAST(r.n_rows AS BIGINT) AS rows,
+       CAST(d.blocks AS BIGINT) AS blocks,
+       CAST(r.n_rows - d.n_distinct AS BIGINT) AS exact_repeats,
+       CAST(d.versions - d.blocks AS BIGINT) AS corrections,
+       CAST(d.late AS BIGINT) AS late,
+       CAST(d.bedrooms_missing AS BIGINT) AS bedrooms_missing,
+       CAST(d.proximity_nonstandard AS BIGINT) AS proximity_nonstandard,
+       CAST(d.value_capped AS BIGINT) AS value_capped
+FROM per_rows r JOIN per_distinct d USING (county_code)
+"""
+
+# DuckDB statement of the current-state table after merging every delivery.
+CURRENT_BLOCKS_SQL = """
+WITH normalised AS (
+    SELECT block_id, county_code, longitude, latitude, housing_median_age, total_rooms,
+           CASE WHEN isnan(total_bedrooms) THEN NULL ELSE total_bedrooms END AS total_bedrooms,
+           population, households, median_income,
+           upper(trim(ocean_proximity)) AS ocean_proximity,
+           median_house_value, surveyed_at, ingested_at
+    FROM housing_blocks
+), versions AS (
+    SELECT block_id, count(DISTINCT ingested_at) AS n_versions FROM normalised GROUP BY block_id
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY block_id ORDER BY ingested_at DESC) AS rn
+    FROM normalised JOIN versions USING (block_id)
+)
+SELECT block_id, county_code, longitude, latitude, housing_median_age, total_rooms, total_bedrooms,
+       population, households, median_income, ocean_proximity, median_house_value, surveyed_at,
+       ingested_at, CAST(n_versions AS INTEGER) AS versions
+FROM ranked WHERE rn = 1
+"""
+
+
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric feature of the current blocks: present and missing counts, range, mean,
     sample deviation and Pearson correlation with the house value (NULL and NaN missing).
@@ -166,14 +231,25 @@ def _normalised_deliveries(df: DataFrame) -> DataFrame:
     )
 
 
-def _committed_version(spark: SparkSession, table: str) -> str | None:
+def _commits(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """(sequence, version folder) of every commit, oldest first."""
     try:
-        rows = spark.read.text(f"{table}/_committed").collect()
+        rows = spark.read.text(f"{table}/_commits").collect()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
+            return []
         raise
-    return rows[-1]["value"].strip() if rows else None
+    out = []
+    for r in rows:
+        seq, version = r["value"].split()
+        out.append((int(seq), version))
+    return sorted(out)
+
+
+def _committed_version(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    """(sequence, folder) of the latest commit, or (0, None) for a new table."""
+    commits = _commits(spark, table)
+    return commits[-1] if commits else (0, None)
 
 
 def merge_block_deliveries(spark: SparkSession, deliveries: DataFrame, table: str) -> DataFrame:
@@ -182,12 +258,13 @@ def merge_block_deliveries(spark: SparkSession, deliveries: DataFrame, table: st
     The table keeps one row per (block_id, ingested_at) ever delivered (its delivery log);
     the current row of a block is its latest delivery and `versions` counts its distinct
     delivery times. A merge writes a new version folder and then commits it by writing
-    its name to `_committed`; a stop before the commit leaves the previous version current,
-    so a rerun neither loses nor duplicates rows. Merging the same deliveries again, or in
-    any split into batches, gives the same table.
+    its name to `_commits`; a stop before the commit leaves the previous version current,
+    so a rerun neither loses nor duplicates rows. Commits are appended as new files, never
+    overwritten, so no moment exists without a committed version. Merging the same
+    deliveries again, or in any split into batches, gives the same table.
     """
     incoming = _normalised_deliveries(deliveries)
-    previous = _committed_version(spark, table)
+    seq, previous = _committed_version(spark, table)
     log = incoming
     if previous is not None:
         log = spark.read.parquet(f"{table}/{previous}").select(*UPSERT_COLUMNS).unionByName(incoming)
@@ -195,13 +272,14 @@ def merge_block_deliveries(spark: SparkSession, deliveries: DataFrame, table: st
     merged = log.groupBy("block_id", "ingested_at").agg(*[F.any_value(c).alias(c) for c in others])
     version = f"v-{uuid.uuid4().hex[:12]}"
     merged.select(*UPSERT_COLUMNS).write.mode("overwrite").parquet(f"{table}/{version}")
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(f"{table}/_committed")
+    commit = f"{seq + 1:012d} {version}"
+    spark.createDataFrame([(commit,)], "value string").coalesce(1).write.mode("append").text(f"{table}/_commits")
     return current_view(spark, table)
 
 
 def current_view(spark: SparkSession, table: str) -> DataFrame:
     """The current row of every block from the committed delivery log, with versions."""
-    version = _committed_version(spark, table)
+    _, version = _committed_version(spark, table)
     rows = spark.read.parquet(f"{table}/{version}")
     others = [c for c in UPSERT_COLUMNS if c != "block_id"]
     latest = rows.groupBy("block_id").agg(
@@ -214,7 +292,9 @@ def housing_blocks_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw block deliveries into the persistent current-state table (one row per
     block, latest delivery wins, repeats ignored) and return the current table."""
     deliveries = read_table(spark, data_dir, "housing_blocks")
-    return merge_block_deliveries(spark, deliveries, output_path(spark, "housing_blocks_current"))
+    # one current-state table per delivery source, so two sources never mix
+    source = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return merge_block_deliveries(spark, deliveries, output_path(spark, f"housing_blocks_current-{source}"))
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
