@@ -53,24 +53,28 @@ def pack_blocks(
     label: Column | None = None,
     group: Column | None = None,
     block_bytes: int = BLOCK_BYTES,
+    key: Column | None = None,
 ) -> RDD:
-    """Cached RDD of dicts with x (rows x d), and y and g (an integer group per row, such
-    as a fold id) when given. The caller supplies any intercept column in `design`."""
+    """Cached RDD of dicts with x (rows x d), and y, g (an integer group per row, such as
+    a fold id) and k (a 64-bit row key) when given. The caller supplies any intercept
+    column in `design`."""
     ship_package(df.sparkSession)
     cols = [F.array(*[c.cast("double") for c in design]).alias("x")]
     if label is not None:
         cols.append(label.cast("double").alias("y"))
     if group is not None:
         cols.append(group.cast("int").alias("g"))
+    if key is not None:
+        cols.append(key.cast("long").alias("k"))
     base = df.select(*cols)
     n_rows = base.count()
     parts = block_count(n_rows, len(design) + 2, base.rdd.getNumPartitions(), block_bytes)
     if parts < base.rdd.getNumPartitions():
         base = base.coalesce(parts)
-    with_label, with_group = label is not None, group is not None
+    with_label, with_group, with_key = label is not None, group is not None, key is not None
 
     def to_block(batches):
-        xs, ys, gs = [], [], []
+        xs, ys, gs, ks = [], [], [], []
         for pdf in batches:
             if len(pdf) == 0:
                 continue
@@ -79,6 +83,8 @@ def pack_blocks(
                 ys.append(pdf["y"].to_numpy(dtype=float))
             if with_group:
                 gs.append(pdf["g"].to_numpy(dtype=np.int32))
+            if with_key:
+                ks.append(pdf["k"].to_numpy(dtype=np.int64))
         if not xs:
             return
         arrays = {"x": np.vstack(xs)}
@@ -86,6 +92,8 @@ def pack_blocks(
             arrays["y"] = np.concatenate(ys)
         if with_group:
             arrays["g"] = np.concatenate(gs)
+        if with_key:
+            arrays["k"] = np.concatenate(ks)
         yield pd.DataFrame({"blob": [_pack(arrays)]})
 
     packed = base.mapInPandas(to_block, "blob binary")
@@ -93,18 +101,45 @@ def pack_blocks(
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def tree_sum(blocks: RDD, fn) -> object:
-    """Sum of fn(block) over all blocks (NumPy arrays or tuples of them)."""
+def tree_sum(blocks: RDD, fn, combine=None) -> object:
+    """Sum of fn(block) over all blocks (NumPy arrays or tuples of them), or their fold
+    by `combine` when given."""
 
     def add(a, b):
         if isinstance(a, tuple):
             return tuple(x + y for x, y in zip(a, b))
         return a + b
 
+    merge = combine or add
     depth = 2 if blocks.getNumPartitions() > 64 else 1
     if depth == 1:
-        return blocks.map(fn).reduce(add)
-    return blocks.map(fn).treeReduce(add, depth)
+        return blocks.map(fn).reduce(merge)
+    return blocks.map(fn).treeReduce(merge, depth)
+
+
+_MASK64 = (1 << 64) - 1
+
+
+def _mix64(z: int) -> int:
+    z = (z + 0x9E3779B97F4A7C15) & _MASK64
+    z = ((z ^ (z >> 30)) * 0xBF58476D1CE4E5B9) & _MASK64
+    z = ((z ^ (z >> 27)) * 0x94D049BB133111EB) & _MASK64
+    return z ^ (z >> 31)
+
+
+def seeded_uniforms(keys: np.ndarray, *seed_parts: int) -> np.ndarray:
+    """Values in (0, 1) from a 64-bit mix of (seed parts, key): the same key and seed
+    give the same value wherever the row lies."""
+    salt = 0
+    for part in seed_parts:
+        salt = _mix64(salt ^ (int(part) & _MASK64))
+    with np.errstate(over="ignore"):
+        z = keys.astype(np.int64).view(np.uint64) ^ np.uint64(salt)
+        z = z + np.uint64(0x9E3779B97F4A7C15)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        z = z ^ (z >> np.uint64(31))
+    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
 def allreduce_loop(blocks: RDD, w0: np.ndarray, steps: int, local, update) -> np.ndarray:

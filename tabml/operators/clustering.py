@@ -17,9 +17,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tabml.functions.hashing import seeded_uniform
-from tabml.operators.blocks import pack_blocks, tree_sum
+from tabml.operators.blocks import pack_blocks, seeded_uniforms, tree_sum
 from tabml.operators.tiles import tiled
 
 log = logging.getLogger(__name__)
@@ -47,38 +48,76 @@ def _feature_cols(features: Sequence[str | Column]) -> list[Column]:
     return [(F.col(f) if isinstance(f, str) else f).cast("double") for f in features]
 
 
+def _sq_dists(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """rows x centres squared distances from coordinate differences, in bounded chunks."""
+    out = np.empty((len(x), len(centres)))
+    step = max(1, 4_000_000 // max(1, centres.size))
+    for s in range(0, len(x), step):
+        diff = x[s : s + step, None, :] - centres[None, :, :]
+        out[s : s + step] = np.einsum("nkd,nkd->nk", diff, diff)
+    return out
+
+
+def _seed_candidates(b: dict, chosen: np.ndarray, taken: np.ndarray, seed: int, r: int):
+    """This block's best candidates for draw r: (race score, key, x) among rows with a
+    positive squared distance D2 to every chosen centre, the score being -ln(u)/D2, and
+    (u, key, x) among unchosen rows for the uniform draw."""
+    x, keys = b["x"], b["k"]
+    u = seeded_uniforms(keys, seed, r)
+    race = None
+    if len(chosen):
+        d2 = _sq_dists(x, chosen).min(axis=1)
+        score = np.where(d2 > 0, -np.log(u) / np.where(d2 > 0, d2, 1.0), np.inf)
+        i = int(np.argmin(score))
+        if np.isfinite(score[i]):
+            race = (float(score[i]), int(keys[i]), x[i])
+    free = ~np.isin(keys, taken)
+    uniform = None
+    if free.any():
+        j = int(np.argmin(np.where(free, u, np.inf)))
+        uniform = (float(u[j]), int(keys[j]), x[j])
+    return race, uniform
+
+
+def _better(a, b):
+    if a is None:
+        return b
+    if b is None:
+        return a
+    return a if (a[0], a[1]) <= (b[0], b[1]) else b
+
+
 def kmeans_plus_plus(
     df: DataFrame, key: str, features: Sequence[str | Column], k: int, seed: int = 42
 ) -> list[tuple[int, list[float]]]:
     """k starting centres: the first uniformly at random, each next drawn with probability
     proportional to its squared distance from the nearest chosen centre (uniform among
     unchosen rows when every distance is 0). Draws are exponential races over a seeded
-    hash of (seed, round, key): one aggregate per centre, repeatable for a seed."""
+    value of (seed, draw, key), so a seed repeats its choice on any partitioning. Rows are
+    packed once into dense blocks; each draw is one pass returning one candidate per
+    block. Keys are expected to be distinct; keys that are not integers are drawn by their
+    64-bit hash, which is also the key returned."""
     cols = _feature_cols(features)
-    names = [f"f{j}" for j in range(len(cols))]
-    data = df.select(F.col(key).alias("_key"), *[c.alias(n) for c, n in zip(cols, names)]).cache()
+    key_col = F.col(key)
+    if not isinstance(df.schema[key].dataType, (IntegralType,)):
+        key_col = F.xxhash64(key_col)
+    blocks = pack_blocks(df, cols, key=key_col)
     chosen: list[tuple[int, list[float]]] = []
-    for r in range(k):
-        u = seeded_uniform(f"{seed}:{r}", F.col("_key"))
-        if not chosen:
-            score = u
-            pool = data
-        else:
-            _, d2 = nearest_centre(names, [c for _, c in chosen])
-            d2 = F.coalesce(d2, F.lit(0.0))
-            taken = [c for c, _ in chosen]
-            pool = data.filter(~F.col("_key").isin(taken))
-            score = F.when(d2 > 0, -F.log(u) / d2)
-        row = pool.agg(
-            F.min_by(F.struct("_key", *names), score).alias("pick"), F.max(score).alias("any")
-        ).first()
-        if row["pick"] is None or row["any"] is None:
-            row = pool.agg(F.min_by(F.struct("_key", *names), u).alias("pick")).first()
-            if row["pick"] is None:
+    try:
+        for r in range(k):
+            centres = np.array([c for _, c in chosen], dtype=float).reshape(len(chosen), len(cols))
+            taken = np.array([t for t, _ in chosen], dtype=np.int64)
+            race, uniform = tree_sum(
+                blocks,
+                lambda b, c=centres, t=taken, r=r: _seed_candidates(b, c, t, seed, r),
+                lambda a, b: (_better(a[0], b[0]), _better(a[1], b[1])),
+            )
+            pick = race if race is not None else uniform
+            if pick is None:
                 break
-        pick = row["pick"]
-        chosen.append((pick["_key"], [float(pick[n]) for n in names]))
-    data.unpersist()
+            chosen.append((pick[1], [float(v) for v in pick[2]]))
+    finally:
+        blocks.unpersist()
     return chosen
 
 
