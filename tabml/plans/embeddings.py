@@ -48,6 +48,11 @@ def embedding_knn_label_agreement(spark: SparkSession, data_dir: str, k: int = 5
         F.min_by("distance", "rank").alias("nearest_distance"),
         F.sum(F.when(F.col("value") == F.col("own"), 1.0).otherwise(0.0)).alias("same"),
     )
-    return agg.select(
-        F.col("query_id").alias("vec_id"), "nearest_id", "nearest_distance", (F.col("same") / F.lit(float(k))).alias("same_label_share")
+    # a row without a vector has no neighbours but keeps its row
+    every = emb.select(F.col("vec_id").alias("query_id")).join(agg, "query_id", "left")
+    return every.select(
+        F.col("query_id").alias("vec_id"),
+        "nearest_id",
+        "nearest_distance",
+        (F.coalesce(F.col("same"), F.lit(0.0)) / F.lit(float(k))).alias("same_label_share"),
     )
