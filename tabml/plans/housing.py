@@ -96,6 +96,27 @@ FROM ranked WHERE rn = 1
 """
 
 
+# DuckDB statement of the Manhattan neighbour join: current blocks surveyed in 2025 (UTC)
+# against all other current blocks, the 5 nearest by |dlon| + |dlat|, ties to the lower id.
+KNN_MANHATTAN_SQL = """
+WITH current_blocks AS (
+    SELECT block_id, longitude, latitude,
+           surveyed_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+           AND surveyed_at < TIMESTAMPTZ '2026-01-01 00:00:00+00' AS in_2025
+    FROM housing_blocks
+    QUALIFY row_number() OVER (PARTITION BY block_id ORDER BY ingested_at DESC) = 1
+), pairs AS (
+    SELECT q.block_id AS query_id, t.block_id AS neighbour_id,
+           abs(q.longitude - t.longitude) + abs(q.latitude - t.latitude) AS distance
+    FROM current_blocks q, current_blocks t
+    WHERE q.in_2025 AND NOT t.in_2025
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbour_id) AS rk FROM pairs
+)
+SELECT query_id, CAST(rk AS INTEGER) AS rank, neighbour_id, distance FROM ranked WHERE rk <= 5
+"""
+
+
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric feature of the current blocks: present and missing counts, range, mean,
     sample deviation and Pearson correlation with the house value (NULL and NaN missing).
