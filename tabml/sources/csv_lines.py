@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.functions.parsing import is_float_literal, parse_double, split_csv_line
+from tabml.session import cut_lineage
 
 # Files whose per-file summary may be broadcast to every task.
 BROADCAST_FILES = 200_000
@@ -60,7 +61,9 @@ def file_layouts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     files = files.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected"))
     )
-    return data, files
+    # one row per file, used by several jobs (reports, size checks, loads): materialise it
+    # once in the shared checkpoint folder instead of re-aggregating every line per use
+    return data, cut_lineage(files)
 
 
 def all_files(lines: DataFrame) -> DataFrame:
