@@ -65,19 +65,21 @@ def exact_medians(df: DataFrame, cols: Sequence[str], default: float = 0.0) -> l
         )
         return tagged, below, inside
 
-    tagged, below, inside = bracket_rows(lows, highs)
-    below_counts = {
-        r["f"]: (int(r["below"]), int(r["inside"]))
-        for r in tagged.groupBy("f").agg(F.count_if(below).alias("below"), F.count_if(inside).alias("inside")).collect()
-    }
-    # widen any bracket that missed the middle ranks
-    for i, n in enumerate(counts):
-        if n == 0:
-            continue
-        b, ins = below_counts.get(i, (0, 0))
-        k_lo, k_hi = (n - 1) // 2, n // 2
-        if not (b <= k_lo and b + ins > k_hi):
-            lows[i], highs[i] = None, None
+    below_counts: dict[int, tuple[int, int]] = {}
+    if bounds:
+        tagged, below, inside = bracket_rows(lows, highs)
+        below_counts = {
+            r["f"]: (int(r["below"]), int(r["inside"]))
+            for r in tagged.groupBy("f").agg(F.count_if(below).alias("below"), F.count_if(inside).alias("inside")).collect()
+        }
+        # widen any bracket that missed the middle ranks
+        for i, n in enumerate(counts):
+            if n == 0:
+                continue
+            b, ins = below_counts.get(i, (0, 0))
+            k_lo, k_hi = (n - 1) // 2, n // 2
+            if not (b <= k_lo and b + ins > k_hi):
+                lows[i], highs[i] = None, None
     tagged, below, inside = bracket_rows(lows, highs)
     offsets = {i: (below_counts.get(i, (0, 0))[0] if lows[i] is not None else 0) for i in range(len(cols))}
 
