@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tabml.llm.text import list_column, map_columns
 
 SPACE = "▁"
-_REMEMBERED_RUNS = 700_000
+_REMEMBERED_RUNS = 500_000
 _REMEMBERED_PAIRS = 500_000
 
 

@@ -111,17 +111,22 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(hashes), np.searchsorted(begin, offsets), begin, np.concatenate(ends)
 
 
-def shingles(hashes: np.ndarray, k: int) -> np.ndarray:
-    """Sorted distinct hashes of the runs of k words; of fewer words, the whole sequence as
-    one; of no words, none."""
+def runs(hashes: np.ndarray, k: int) -> np.ndarray:
+    """Hashes of the runs of k words in their order; of fewer words, the whole sequence as one;
+    of no words, none."""
     if not len(hashes):
         return hashes
     k = min(k, len(hashes))
-    runs = np.full(len(hashes) - k + 1, k, np.uint64)
+    out = np.full(len(hashes) - k + 1, k, np.uint64)
     for i in range(k):
-        runs = (runs ^ hashes[i : len(hashes) - k + 1 + i]) * np.uint64(_BASE)
-        runs ^= runs >> np.uint64(29)
-    return np.unique(mix(runs))
+        out = (out ^ hashes[i : len(hashes) - k + 1 + i]) * np.uint64(_BASE)
+        out ^= out >> np.uint64(29)
+    return mix(out)
+
+
+def shingles(hashes: np.ndarray, k: int) -> np.ndarray:
+    """Sorted distinct hashes of the runs of k words."""
+    return np.unique(runs(hashes, k))
 
 
 def binary_column(values: list[np.ndarray]) -> pa.Array:

@@ -12,6 +12,7 @@ The blocks lie in Parquet files, so Spark commits them once however often a task
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,10 @@ from tabml.session import scratch_path, ship_package
 
 END_OF_DOCUMENT = 2
 BLOCK_IDS = 1 << 18
-_REMEMBERED_WORDS = 700_000
+_REMEMBERED_WORDS = 600_000
+#: A word, or only its Latin letters if an ASCII mark comes next; the rest of it is then the next
+#: match. Other letters, and İ, may turn into a letter and a mark when normalised.
+_WORD = re.compile(r"[^\W\d_\u0130\u0300-\U0010ffff]++(?=[!-/:-@\[-`{-~])|[^ \n]+")
 #: Ids per word and bits per id, by selector; selector 0 is the escape.
 _COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 _BITS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
@@ -79,7 +83,8 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
 
 
 class WordTokenizer:
-    """The ids of whole texts from a tokenizer that never joins text over a space.
+    """The ids of whole texts from a lower-casing tokenizer that never joins text over a space
+    or between a letter and a mark behind it.
 
     Repeated words are looked up; new ones go through the tokenizer.
     """
@@ -90,7 +95,9 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """Ids as 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
+        if text.isascii() and "<|" not in text:  # special tokens are told apart by case
+            text = text.lower()
+        words = _WORD.findall(text)
         found = list(map(self.words.get, words))
         if None in found:
             if len(self.words) >= _REMEMBERED_WORDS:
