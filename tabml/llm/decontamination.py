@@ -25,13 +25,22 @@ CONTAINMENT = 0.8
 SIZE_PARTITIONS = ((8, 4), (32, 8), (128, 10), (None, 12))
 
 
-def _shingles(text: Column, k: int) -> Column:
-    """Distinct hashes of the runs of k words: letters and digits, lower-cased, so that case,
-    punctuation and spacing don't matter. Empty with fewer than k words."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    runs = F.arrays_zip(*[F.slice(hashes, i + 1, F.greatest(F.size(hashes) - (k - 1), F.lit(0))).alias(f"w{i}") for i in range(k)])
-    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
+def _hashed_words(text: Column) -> Column:
+    """Hashes of the words of a text: letters and digits, lower-cased, so that case, punctuation
+    and spacing don't matter. A text that starts or ends with other characters has an empty
+    word there."""
+    return F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), lambda w: F.xxhash64(w))
+
+
+def _runs(words: str, k: int) -> Column:
+    """The runs of k neighbours in an array column, as an array of structs."""
+    return F.arrays_zip(*[F.slice(words, i + 1, F.greatest(F.size(words) - (k - 1), F.lit(0))).alias(f"w{i}") for i in range(k)])
+
+
+def _shingle_sets(rows: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """The keys and `shingles`, the distinct runs of k words of `text`, without empty words."""
+    hashed = rows.select(*keys, F.array_remove(_hashed_words(F.col("text")), F.xxhash64(F.lit(""))).alias("words"))
+    return hashed.select(*keys, F.array_distinct(F.transform(_runs("words", k), lambda run: F.xxhash64(*[run[f"w{i}"] for i in range(k)]))).alias("shingles"))
 
 
 def contained_items(
@@ -49,7 +58,8 @@ def contained_items(
     Texts that are null or have fewer than k words are in nothing and hold nothing. Repeated
     rows of one key give the pair once, with the highest count. An empty side gives no rows.
     """
-    items = items.select(F.col(item_key).alias("item"), _shingles(F.col(text), k).alias("item_shingles")).where(F.size("item_shingles") > 0).distinct()
+    items = _shingle_sets(items.select(F.col(item_key).alias("item"), F.col(text).alias("text")), ["item"], k)
+    items = items.where(F.size("shingles") > 0).distinct().withColumnRenamed("shingles", "item_shingles")
     size = F.size("item_shingles")
     functions = F.lit(SIZE_PARTITIONS[-1][1])
     for largest, count in reversed(SIZE_PARTITIONS[:-1]):
@@ -62,11 +72,13 @@ def contained_items(
     signatures = items.select(F.explode(F.array_distinct("signature")).alias("shingle"), "item").distinct()
 
     given = docs.select(F.col(doc_key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    held = given.select("doc", "version", F.explode(_shingles(F.col("text"), k)).alias("shingle"))
+    held = given.select("doc", "version", F.array_remove(_hashed_words(F.col("text")), F.xxhash64(F.lit(""))).alias("words"))
+    held = held.select("doc", "version", F.inline(_runs("words", k)))
+    held = held.select("doc", "version", F.xxhash64(*[f"w{i}" for i in range(k)]).alias("shingle"))
     candidates = cut_lineage(held.join(signatures, "shingle").select("doc", "version", "item").distinct())
 
     texts = given.join(candidates.select("doc", "version").distinct(), ["doc", "version"], "left_semi")
-    texts = texts.select("doc", "version", _shingles(F.col("text"), k).alias("doc_shingles"))
+    texts = _shingle_sets(texts, ["doc", "version"], k).withColumnRenamed("shingles", "doc_shingles")
     found = texts.join(candidates, ["doc", "version"]).join(items.select("item", "item_shingles"), "item")
     found = found.select("doc", "item", size.cast("long").alias("n_item"), F.size(F.array_intersect("item_shingles", "doc_shingles")).cast("long").alias("n_found"))
     found = found.where(F.col("n_found") >= containment * F.col("n_item")).groupBy("doc", "item").agg(F.max(F.struct("n_found", "n_item")).alias("m"))

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.text import binary_column, list_column, map_columns, runs, shingles, text_buffer, words
+from tabml.llm.text import binary_column, list_column, map_columns, runs, shingles, small_batches, text_buffer, words
 from tabml.session import cut_lineage, ship_package
 
 SHINGLE_WORDS = 5
@@ -40,19 +40,17 @@ _BITMAP_WORDS = 8
 def _word_counts(texts: DataFrame) -> np.ndarray:
     """Occurrences of words by the low bits of their hash, summed over all texts by Spark."""
 
-    def count(column: pa.Array) -> list[pa.Array]:
-        hashes, *_ = words(*text_buffer(column))
-        counts = np.bincount((hashes & np.uint64(_COUNTERS - 1)).astype(np.int64), minlength=_COUNTERS)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_COUNTERS, np.int64)
+        for batch in small_batches(batches):
+            hashes, *_ = words(*text_buffer(batch.column(0)))
+            counts += np.bincount((hashes & np.uint64(_COUNTERS - 1)).astype(np.int64), minlength=_COUNTERS)
         used = np.flatnonzero(counts)
-        ends = np.full(len(column) + 1, len(used), np.int32)
-        ends[0] = 0
-        pairs = pa.StructArray.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["at", "n"])
-        return [pa.ListArray.from_arrays(pa.array(ends), pairs)]
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["at", "n"])
 
-    parts = map_columns(texts, ["text"], "counts array<struct<at: int, n: long>>", count, []).selectExpr("inline(counts)")
     table = np.zeros(_COUNTERS, np.int64)
-    total = parts.groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    table[total["at"]] = total["n"]
+    total = texts.select("text").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    table[total["at"].to_numpy()] = total["n"].to_numpy()
     return table
 
 

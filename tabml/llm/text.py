@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tabml.session import ship_package
 
 PIECE_BYTES = 1 << 21
+BATCH_BYTES = 1 << 23
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -139,13 +140,22 @@ def list_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about BATCH_BYTES at most."""
+    for batch in batches:
+        step = max(1, len(batch) * BATCH_BYTES // max(batch.nbytes, BATCH_BYTES))
+        for at in range(0, len(batch), step):
+            yield batch.slice(at, step)
+
+
 def map_columns(
     df: DataFrame, inputs: list[str], outputs: str, compute: Callable[..., list[pa.Array]], carry: list[str]
 ) -> DataFrame:
     """`carry` columns beside new columns that `compute` makes from the `inputs`.
 
     `outputs` is the DDL of the new columns. A carried column of the same name as a new one
-    is left out. Partitions are read batch by batch, so memory follows a batch.
+    is left out. Partitions are read in batches of about BATCH_BYTES, so memory is bounded
+    but for a single longer text.
     """
     ship_package(df.sparkSession)
     new = T.StructType.fromDDL(outputs)
@@ -155,7 +165,7 @@ def map_columns(
     n = len(carry)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             columns = batch.columns
             yield pa.RecordBatch.from_arrays(columns[:n] + compute(*columns[n:]), schema.names)
 
