@@ -22,7 +22,7 @@ from tabml.session import cut_lineage
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 #: Largest number of shingles of each size partition, and its number of hash functions.
-SIZE_PARTITIONS = ((8, 4), (32, 8), (128, 10), (None, 12))
+SIZE_PARTITIONS = ((16, 9), (64, 10), (None, 12))
 
 
 def _hashed_words(text: Column) -> Column:
