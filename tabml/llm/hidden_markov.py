@@ -215,7 +215,7 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text", carry: l
         frequent = known.copy()
         frequent[known] = vocabulary.symbols[place[known]] < FREQUENT_WORDS
         inner = np.where(frequent, 0, (logs if len(logs) else 0) - np.log10(vocabulary.ending_weights[endings]))
-        sums = [np.bincount(row, w, len(column)) for w in (logs, inner, known)]
+        sums = [np.bincount(row, w, len(column)).astype(float) for w in (logs, inner, known)]
         pairs = np.stack([row[~known].astype(np.uint64), hashes[~known]], axis=1)
         pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
         new = np.flatnonzero(np.append(True, (np.diff(pairs.view(np.int64), axis=0) != 0).any(axis=1)))[: len(pairs)]

@@ -159,8 +159,9 @@ def near_duplicate_groups(
     nodes = cut_lineage(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "key", "s.*"))
     info = nodes.select("node", "n", "bitmap")
 
-    index = nodes.select(F.explode("entries").alias("entry"), "node")
-    index = index.repartitionByRange("entry", "node").sortWithinPartitions("entry", "node")
+    # by size, so that a list's first node is the one with least of its own beside what all share
+    index = nodes.select(F.explode("entries").alias("entry"), "node", F.col("n").cast("int").alias("n"))
+    index = index.repartitionByRange("entry", "n", "node").sortWithinPartitions("entry", "n", "node")
     lists = cut_lineage(index.mapInArrow(_neighbours, "entry long, node long, first long, before long"))
 
     def close(pairs: DataFrame) -> DataFrame:
