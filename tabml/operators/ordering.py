@@ -71,6 +71,8 @@ def first_rows(df: DataFrame, order_cols: Sequence[str], m: int) -> Column:
         scoped = part.filter(F.lit(True) if not lo_hi else lo_hi[-1])
         n = scoped.count()
         if remaining > n:
+            if lo_hi:
+                raise RuntimeError(f"the rows changed between two reads: expected {remaining} in a key range that now has {n}")
             return F.lit(True)
         if n <= FINAL_SORT_ROWS:
             row = scoped.orderBy(*order_cols).offset(remaining - 1).limit(1).first()
