@@ -12,9 +12,10 @@ The order comes from word counts: no shingle is in more documents than its rares
 occurrences. Counts are kept in a table of fixed size; collisions in it only change the order.
 
 Groups are found without listing all pairs of a group. Equal sets are one node. In each list
-of the index every node is compared with the first and the previous one. Only lists that still
-hold nodes of several groups are then compared in full, across groups, and a parity bitmap of
-each set rules out most pairs before sets are read.
+of the index every node is compared with the first and the previous one by size, then with the
+previous one in an order of the list's own. Only lists that still hold nodes of several groups
+are then compared in full, across groups, and a parity bitmap of each set rules out most pairs
+before sets are read.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm.text import binary_column, list_column, map_columns, runs, shingles, small_batches, text_buffer, words
-from tabml.session import cut_lineage, ship_package
+from tabml.session import cut_lineage, scratch_path, ship_package
 
 SHINGLE_WORDS = 5
 THRESHOLD = (80, 100)
@@ -120,19 +121,27 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (entry, node, first, before)], ["entry", "node", "first", "before"])
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """The same rows from a table in the shared folder. Unlike a checkpoint, a table does not hand
+    the constraints of its plan on; over many rounds these would fill the driver's memory."""
+    path = scratch_path(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _components(links: DataFrame) -> DataFrame:
     """The lowest node reachable from each node of `links` (a, b), as (node, group).
 
     Each round every node takes the lowest group around it, then the group of that group, so
-    long chains shrink fast. All state is in checkpoints.
+    long chains shrink fast. All state is in written tables.
     """
-    both = cut_lineage(links.select("a", "b").union(links.select("b", "a")).distinct())
-    groups = cut_lineage(both.groupBy("a").agg(F.least("a", F.min("b")).alias("group")).withColumnRenamed("a", "node"))
+    both = _written(links.select("a", "b").union(links.select("b", "a")).distinct())
+    groups = _written(both.groupBy("a").agg(F.least("a", F.min("b")).alias("group")).withColumnRenamed("a", "node"))
     while True:
         around = both.join(groups, both["b"] == groups["node"]).groupBy("a").agg(F.min("group").alias("near"))
         nearer = groups.join(around, groups["node"] == around["a"]).select("node", "group", F.least("group", "near").alias("low"))
         above = groups.select(F.col("node").alias("low"), F.col("group").alias("top"))
-        new = cut_lineage(nearer.join(above, "low", "left").select("node", F.col("group").alias("old"), F.least("low", "top").alias("group")))
+        new = _written(nearer.join(above, "low", "left").select("node", F.col("group").alias("old"), F.least("low", "top").alias("group")))
         groups = new.select("node", "group")
         if new.where("old != group").isEmpty():
             return groups
@@ -202,9 +211,26 @@ def near_duplicate_groups(
     links = cut_lineage(linked(close(pairs)))
     groups = _components(links)
 
-    members = lists.select("entry", "node").distinct().join(groups, "node", "left").select("entry", "node", F.coalesce("group", "node").alias("group"))
-    mixed = members.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("entry")
-    left = cut_lineage(members.join(mixed, "entry").join(info, "node"))
+    def spanning(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """The rows (entry, node) of lists that hold several groups, with the group. Copies share
+        most of their entries: of lists with the same nodes, one is enough."""
+        members = rows.join(groups, "node", "left").select("entry", "node", F.coalesce("group", "node").alias("group"))
+        same = [F.count("*").alias("size"), F.sum(F.xxhash64("node") % (1 << 40)).alias("sum"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("xor")]
+        mixed = members.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias("high"), *same).where("low != high")
+        return members.join(mixed.groupBy("size", "sum", "xor").agg(F.min("entry").alias("entry")).select("entry"), "entry")
+
+    # in another order in each list, a node has many different neighbours, and parts of one group meet
+    left = cut_lineage(spanning(lists.select("entry", "node").distinct(), groups))
+    order = left.select("entry", "node", F.xxhash64("node", "entry").alias("order"))
+    order = order.repartitionByRange("entry", "order").sortWithinPartitions("entry", "order").select("entry", "node")
+    met = order.mapInArrow(_neighbours, "entry long, node long, first long, before long").where("node != before")
+    met = met.select(F.least("node", "before").alias("a"), F.greatest("node", "before").alias("b")).distinct()
+    a, b = (groups.select(F.col("node").alias(s), F.col("group").alias(f"group_{s}")) for s in "ab")
+    met = close(met).join(a, "a", "left").join(b, "b", "left").where("coalesce(group_a, a) != coalesce(group_b, b)").select("a", "b")
+    links = cut_lineage(links.union(linked(met)))
+    groups = _components(links)
+
+    left = cut_lineage(spanning(left.select("entry", "node"), groups).join(info, "node"))
     a, b = (left.select(*[F.col(c).alias(f"{c}_{s}") for c in ("entry", "node", "group", "n", "bitmap")]) for s in "ab")
     across = a.join(b, (F.col("entry_a") == F.col("entry_b")) & (F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & _may_link(threshold))
     across = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
