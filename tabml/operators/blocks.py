@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tabml.session import ship_package
 
 # Target size of one dense block in bytes.
-BLOCK_BYTES = 128 * 1024 * 1024
+BLOCK_BYTES = 8 * 1024 * 1024
 
 
 def _pack(arrays: dict[str, np.ndarray]) -> bytes:
@@ -41,8 +41,8 @@ def _unpack(blob: bytes) -> dict[str, np.ndarray]:
 
 
 def block_count(n_rows: int, width: int, current: int, block_bytes: int = BLOCK_BYTES) -> int:
-    """Number of blocks for n_rows rows of `width` doubles: enough that none exceeds
-    block_bytes, at least 1, and never more than the input already has."""
+    """Number of partitions for n_rows rows of `width` doubles: one per block_bytes, at least
+    1, and never more than the input already has; a larger partition holds several blocks."""
     wanted = math.ceil(n_rows * max(1, width) * 8 / block_bytes)
     return max(1, min(current, wanted))
 
@@ -71,32 +71,36 @@ def pack_blocks(
     parts = block_count(n_rows, len(design) + 2, base.rdd.getNumPartitions(), block_bytes)
     if parts < base.rdd.getNumPartitions():
         base = base.coalesce(parts)
+    block_rows = max(1, block_bytes // (8 * (len(design) + 2)))
     with_label, with_group, with_key = label is not None, group is not None, key is not None
 
-    def to_block(batches):
-        xs, ys, gs, ks = [], [], [], []
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            xs.append(np.vstack(pdf["x"].to_numpy()))
-            if with_label:
-                ys.append(pdf["y"].to_numpy(dtype=float))
-            if with_group:
-                gs.append(pdf["g"].to_numpy(dtype=np.int32))
-            if with_key:
-                ks.append(pdf["k"].to_numpy(dtype=np.int64))
-        if not xs:
-            return
-        arrays = {"x": np.vstack(xs)}
+    def arrays_of(pdf: pd.DataFrame) -> dict[str, np.ndarray]:
+        arrays = {"x": np.vstack(pdf["x"].to_numpy())}
         if with_label:
-            arrays["y"] = np.concatenate(ys)
+            arrays["y"] = pdf["y"].to_numpy(dtype=float)
         if with_group:
-            arrays["g"] = np.concatenate(gs)
+            arrays["g"] = pdf["g"].to_numpy(dtype=np.int32)
         if with_key:
-            arrays["k"] = np.concatenate(ks)
-        yield pd.DataFrame({"blob": [_pack(arrays)]})
+            arrays["k"] = pdf["k"].to_numpy(dtype=np.int64)
+        return arrays
+
+    def joined(parts: list[dict[str, np.ndarray]]) -> pd.DataFrame:
+        return pd.DataFrame({"blob": [_pack({name: np.concatenate([p[name] for p in parts]) for name in parts[0]})]})
 
-    packed = base.mapInPandas(to_block, "blob binary")
+    def to_blocks(batches):
+        waiting, rows = [], 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            waiting.append(arrays_of(pdf))
+            rows += len(pdf)
+            if rows >= block_rows:
+                yield joined(waiting)
+                waiting, rows = [], 0
+        if waiting:
+            yield joined(waiting)
+
+    packed = base.mapInPandas(to_blocks, "blob binary")
     blocks = packed.rdd.map(lambda r: _unpack(bytes(r["blob"])))
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 

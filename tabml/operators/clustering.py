@@ -31,7 +31,7 @@ def nearest_centre(features: Sequence[str | Column], centres: Sequence[Sequence[
 
     The centres travel as one array literal, which generated code references rather than
     inlines, so the iterations of a fit reuse one compiled plan instead of compiling a new
-    one per set of centres."""
+    one per set of centres. A row with a missing feature has no nearest centre: both are null."""
     cols = [(F.col(f) if isinstance(f, str) else f).cast("double") for f in features]
     x = F.array(*cols)
     table = F.lit([[float(v) for v in c] for c in centres])
@@ -40,10 +40,15 @@ def nearest_centre(features: Sequence[str | Column], centres: Sequence[Sequence[
         return F.aggregate(F.zip_with(c, x, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
 
     d2 = F.transform(table, sq_dist)
-    best = F.array_min(d2)
+    best = F.when(complete(cols), F.array_min(d2))
     return (F.array_position(d2, best) - 1).cast("int"), best
 
 
+def complete(cols: Sequence[Column]) -> Column:
+    """Whether a row has a number in every feature."""
+    return ~F.exists(F.array(*cols), lambda v: v.isNull() | F.isnan(v))
+
+
 def _feature_cols(features: Sequence[str | Column]) -> list[Column]:
     return [(F.col(f) if isinstance(f, str) else f).cast("double") for f in features]
 
@@ -96,12 +101,12 @@ def kmeans_plus_plus(
     value of (seed, draw, key), so a seed repeats its choice on any partitioning. Rows are
     packed once into dense blocks; each draw is one pass returning one candidate per
     block. Keys are expected to be distinct; keys that are not integers are drawn by their
-    64-bit hash, which is also the key returned."""
+    64-bit hash, which is also the key returned. Rows with a missing feature are not drawn."""
     cols = _feature_cols(features)
     key_col = F.col(key)
     if not isinstance(df.schema[key].dataType, (IntegralType,)):
         key_col = F.xxhash64(key_col)
-    blocks = pack_blocks(df, cols, key=key_col)
+    blocks = pack_blocks(df.where(complete(cols)), cols, key=key_col)
     chosen: list[tuple[int, list[float]]] = []
     try:
         for r in range(k):
@@ -151,12 +156,14 @@ def lloyd(
 ) -> tuple[np.ndarray, int]:
     """Lloyd rounds from the given centres until no centre moves more than tol (L2),
     then on until assignments are stable, within max_iter rounds in all. An empty
-    cluster restarts at a seeded random row. Returns (centres, rounds).
+    cluster restarts at a seeded random row. Rows with a missing feature take no part.
+    Returns (centres, rounds).
 
     Rows are packed once into cached dense blocks; each round is one tree reduction that
     returns k x d sums and k counts, so a round costs one pass and no query planning."""
     cols = _feature_cols(features)
     names = [f"f{j}" for j in range(len(cols))]
+    df = df.where(complete(cols))
     blocks = pack_blocks(df, cols)
     cur = np.array(centres, dtype=float)
     k = len(cur)

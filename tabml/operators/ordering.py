@@ -150,4 +150,4 @@ def prefix_sums(
 
 def n_buckets_for(n_rows: int) -> int:
     """Buckets so that each holds about BUCKET_ROWS rows."""
-    return max(1, min(1 << 16, -(-n_rows // BUCKET_ROWS)))
+    return max(1, -(-n_rows // BUCKET_ROWS))

@@ -20,7 +20,8 @@ def _vectors(spark: SparkSession, data_dir: str):
 
 def embedding_kmeans_agreement(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
     """k-means (k = 10) of the embeddings, then purity and adjusted Rand index of the
-    clusters against the labels; the assignment (vec_id, cluster) is written."""
+    clusters against the labels; the assignment (vec_id, cluster) is written. Vectors with a missing
+    component have no cluster and are not counted."""
     emb, cols = _vectors(spark, data_dir)
     names = [f"e{j}" for j in range(len(cols))]
     data = emb.select("vec_id", "label", *[c.alias(n) for c, n in zip(cols, names)]).cache()
@@ -30,7 +31,7 @@ def embedding_kmeans_agreement(spark: SparkSession, data_dir: str, k: int = 10,
     labelled = data.select("vec_id", "label", idx.cast("int").alias("cluster"), d2.alias("d2")).cache()
     labelled.select("vec_id", "cluster").write.mode("overwrite").parquet(output_path(spark, "embedding_clusters"))
     inertia = float(labelled.agg(F.sum("d2")).first()[0] or 0.0)
-    agreement = purity_and_ari(labelled, F.col("label"), F.col("cluster"))
+    agreement = purity_and_ari(labelled.where("cluster IS NOT NULL"), F.col("label"), F.col("cluster"))
     labelled.unpersist()
     data.unpersist()
     return one_row(spark, {"n": int(agreement["n"]), "inertia": inertia, "purity": agreement["purity"], "ari": agreement["ari"]})

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabml.operators import logistic, pca
+from tabml.operators.blocks import pack_blocks
 from tabml.operators.clustering import kmeans_plus_plus, lloyd, nearest_centre
 from tabml.operators.linear import gram, gradient_descent, solve_normal_equations
 from tabml.operators.supervised import fit_least_squares, fit_logistic
@@ -107,7 +108,7 @@ def test_cross_validation_models_match_separate_fits(spark):
 def test_pca_matches_eigh_and_six_points(spark):
     six = spark.createDataFrame([(1.0, 2.0), (1.0, 4.0), (1.0, 0.0), (4.0, 2.0), (4.0, 4.0), (4.0, 0.0)], "x double, y double")
     model = pca.fit_pca(six, [F.col("x"), F.col("y")])
-    assert sorted(model.variances) == pytest.approx([2.7, 3.2][::-1][::-1]) or sorted(model.variances) == pytest.approx([2.7, 3.2])
+    assert list(model.variances) == pytest.approx([3.2, 2.7])
     rng = np.random.default_rng(6)
     x = rng.normal(size=(100, 4)) @ rng.normal(size=(4, 4))
     df = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double, d double")
@@ -142,3 +143,23 @@ def test_kmeans_laws(spark):
     for k in range(3):
         assert (labels == k).any()
         assert np.allclose(centres[k], x[labels == k].mean(axis=0), atol=1e-4)
+
+
+def test_kmeans_leaves_out_rows_with_missing_features(spark):
+    rows = [(1, 0.0, 0.0), (2, 0.0, 1.0), (3, 9.0, 9.0), (4, 9.0, 8.0), (5, None, 1.0), (6, float("nan"), 1.0), (7, None, None)]
+    df = spark.createDataFrame(rows, "id long, a double, b double")
+    start = kmeans_plus_plus(df, "id", ["a", "b"], 4, seed=1)
+    assert sorted(k for k, _ in start) == [1, 2, 3, 4]
+    centres, rounds = lloyd(df, ["a", "b"], [[0.0, 0.0], [9.0, 9.0]], key="id")
+    assert centres.tolist() == [[0.0, 0.5], [9.0, 8.5]] and rounds < 5
+    idx, d2 = nearest_centre(["a", "b"], centres.tolist())
+    found = {r.id: (r.i, r.d) for r in df.select("id", idx.alias("i"), d2.alias("d")).collect()}
+    assert found == {1: (0, 0.25), 2: (0, 0.25), 3: (1, 0.25), 4: (1, 0.25), 5: (None, None), 6: (None, None), 7: (None, None)}
+
+
+def test_large_partitions_hold_several_blocks(spark):
+    df = spark.range(25_000).repartition(1).select(F.col("id").cast("double").alias("x"), "id")
+    blocks = pack_blocks(df, [F.col("x")], key=F.col("id"), block_bytes=240_000).collect()
+    assert len(blocks) > 1
+    assert sorted(v for b in blocks for v in b["x"][:, 0]) == list(range(25_000))
+    assert all((b["x"][:, 0] == b["k"]).all() for b in blocks)
