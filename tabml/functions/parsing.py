@@ -18,6 +18,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ascii_lower(text: Column) -> Column:
+    """A-Z in lower case, every other character as it is."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def is_float_literal(text: Column | str) -> Column:
     """True when the text, exactly as given, is a floating-point literal."""
     return _col(text).rlike(FLOAT_PATTERN)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -194,6 +195,75 @@ def lloyd(
     return cur, rounds
 
 
+@dataclass
+class KMeansRun:
+    """One run's outcome: the centres of its last assignment, and members and inertia by them."""
+
+    centres: np.ndarray
+    rounds: int
+    sizes: np.ndarray
+    inertia: float
+
+
+def _run_sums(b: dict, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, tuple]:
+    """Sums and counts per centre, total squared distance, and the row farthest from all centres."""
+    sums, counts = _lloyd_sums(b, centres)
+    d2 = _sq_dists(b["x"], centres).min(axis=1)
+    i = int(np.argmax(d2))
+    return sums, counts, float(d2.sum()), (-float(d2[i]), int(b["k"][i]), b["x"][i])
+
+
+def kmeans_runs(
+    df: DataFrame, key: str, features: Sequence[str | Column], k: int, seeds: Sequence[int], max_iter: int = 300, tol: float = 1e-4
+) -> list[KMeansRun]:
+    """Independent k-means runs, one per seed, each from its own squared-distance start.
+
+    Rows are packed once, and every pass over them serves all runs that still move. A run ends
+    when no centre would move more than tol, so each centre is that close to its members' mean.
+    An empty cluster restarts at the row farthest from all centres. Rows with a missing feature
+    take no part; keys are distinct integers.
+    """
+    cols = _feature_cols(features)
+    blocks = pack_blocks(df.where(complete(cols)), cols, key=F.col(key))
+    chosen: list[list[tuple]] = [[] for _ in seeds]
+    done: dict[int, KMeansRun] = {}
+    try:
+        if blocks.isEmpty():
+            return []
+        for r in range(k):
+            picked = [(np.array([c[2] for c in run]).reshape(len(run), len(cols)), np.array([c[1] for c in run], np.int64)) for run in chosen]
+            draws = tree_sum(
+                blocks,
+                lambda b, picked=picked, r=r: [_seed_candidates(b, c, t, s, r) for s, (c, t) in zip(seeds, picked)],
+                lambda a, b: [(_better(x[0], y[0]), _better(x[1], y[1])) for x, y in zip(a, b)],
+            )
+            for run, (race, uniform) in zip(chosen, draws):
+                run.extend([c for c in (race or uniform,) if c])
+        centres = {i: np.array([c[2] for c in run]) for i, run in enumerate(chosen)}
+        for rounds in range(1, max_iter + 1):
+            totals = tree_sum(
+                blocks,
+                lambda b, moving=dict(centres): {i: _run_sums(b, c) for i, c in moving.items()},
+                lambda a, b: {i: (a[i][0] + b[i][0], a[i][1] + b[i][1], a[i][2] + b[i][2], _better(a[i][3], b[i][3])) for i in a},
+            )
+            for i, (sums, counts, inertia, farthest) in totals.items():
+                empty = np.flatnonzero(counts == 0)
+                new = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres[i])
+                move = np.sqrt(np.sum((new - centres[i]) ** 2, axis=1)).max()
+                restart = len(empty) > 0 and farthest[0] < 0
+                if rounds == max_iter or (move <= tol and not restart):
+                    done[i] = KMeansRun(centres.pop(i), rounds, counts.astype(int), inertia)
+                    continue
+                if restart:
+                    new[empty[0]] = farthest[2]
+                centres[i] = new
+            if not centres:
+                break
+    finally:
+        blocks.unpersist()
+    return [done[i] for i in range(len(seeds))]
+
+
 def assign(df: DataFrame, features: Sequence[str | Column], centres: np.ndarray) -> tuple[Column, Column]:
     cols = _feature_cols(features)
     return nearest_centre(cols, centres.tolist())

@@ -6,12 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabml.functions.parsing import ascii_lower, is_float_literal, parse_double
 from tabml.operators.metrics import one_row, regression_metrics
 from tabml.operators.split import ordered_split
 from tabml.operators.supervised import fit_least_squares
-from tabml.session import output_path
+from tabml.session import cut_lineage, output_path
+from tabml.sources.csv_files import csv_records
 from tabml.sources.csv_lines import all_files, cell_is_number, file_layouts, numeric_cells, without_position
 from tabml.sources.tables import read_table
+from tabml.sources.typed_tables import publish, write_typed_tables
 
 
 def _layouts(spark: SparkSession, data_dir: str):
@@ -65,7 +68,7 @@ def _load_numeric(spark: SparkSession, data_dir: str, target_pos: F.Column, repo
 def csv_by_name(spark: SparkSession, data_dir: str, target: str = "Sales") -> DataFrame:
     """Every accepted uploaded file as numeric features plus the target chosen by header
     name (trimmed, ASCII case ignored); skipped files are reported with a reason."""
-    lowered = F.transform("header", lambda h: F.lower(F.trim(h)))
+    lowered = F.transform("header", lambda h: ascii_lower(F.trim(h)))
     pos = F.array_position(lowered, target.strip().lower())
     target_pos = F.when(pos > 0, (pos - 1).cast("int"))
     return _load_numeric(spark, data_dir, target_pos, "csv_by_name_skipped")
@@ -96,8 +99,8 @@ def detect_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every uploaded file; load good files' rows into tables per header layout
-    and quarantine rejected files with their reason. Outputs are replaced as a whole, so a
-    rerun after a stop neither duplicates nor loses files."""
+    and quarantine rejected files with their reason. Both are published together, so a rerun
+    after a stop neither duplicates nor loses files."""
     lines = read_table(spark, data_dir, "csv_lines")
     data, files = file_layouts(lines)
     judged = all_files(lines).join(files, "file_name", "left")
@@ -113,23 +116,73 @@ def csv_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.transform("cells", lambda c: F.when(F.trim(c).isin("", "?"), F.lit(1)).otherwise(F.lit(0))), F.lit(0), lambda a, b: a + b
     )
     per_file_missing = loaded.groupBy("file_name").agg(F.sum(missing).cast("long").alias("n_missing"))
-    layout = F.concat_ws(",", F.transform("header", lambda h: F.lower(F.trim(h))))
-    typed = loaded.select(
-        F.sha2(layout, 256).substr(1, 16).alias("layout"),
-        "file_name",
-        "line_no",
-        F.transform("header", lambda h: F.trim(h)).alias("columns"),
-        numeric_cells(F.col("cells")).alias("values"),
-        "cells",
-    )
-    typed.write.mode("overwrite").partitionBy("layout").parquet(output_path(spark, "csv_ingest/loaded"))
-    judged.filter(F.col("status") == "rejected").write.mode("overwrite").parquet(output_path(spark, "csv_ingest/quarantine"))
+
+    def write(path: str) -> None:
+        write_typed_tables(_present_cells(loaded, "file_name", "line_no"), ["file_name", "line_no"], f"{path}/loaded")
+        judged.filter(F.col("status") == "rejected").write.parquet(f"{path}/quarantine")
+
+    publish(spark, output_path(spark, "csv_ingest"), write)
     out = judged.join(per_file_missing, "file_name", "left")
     return out.select(
         "file_name", "status", "reason", "n_columns", "n_rows", F.coalesce("n_missing", F.lit(0)).cast("long").alias("n_missing")
     )
 
 
+def _present_cells(data: DataFrame, *keys: str) -> DataFrame:
+    """The keys of data lines, their trimmed header as column_names, and trimmed cells, null
+    where empty or '?'."""
+    cells = F.transform("cells", lambda c: F.when(~F.trim(c).isin("", "?"), F.trim(c)))
+    return data.select(*keys, F.transform("header", lambda h: F.trim(h)).alias("column_names"), cells.alias("cells"))
+
+
+def csv_upload_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per layout of the accepted uploads and header position: files, data lines, missing
+    cells, whether the column is numeric, and the range of its finite numbers. Files share a
+    layout if their header names are equal in order, ignoring ASCII case."""
+    data, files = _layouts(spark, data_dir)
+    good = files.filter(F.col("status") == "loaded").select("file_name")
+    rows = _present_cells(data.join(good, "file_name", "left_semi"), "file_name")
+    names = F.transform("column_names", ascii_lower)
+    cells = rows.select("file_name", F.array_join(names, "|").alias("layout"), names.alias("names"), F.posexplode("cells").alias("position", "cell"))
+    number = F.when(F.abs(parse_double("cell")) < float("inf"), parse_double("cell"))
+    measures = {
+        "n_rows": F.count("*"),
+        "n_missing": F.count_if(F.col("cell").isNull()),
+        "numeric": F.coalesce(F.bool_and(is_float_literal("cell")), F.lit(True)),
+        "low": F.min(number),
+        "high": F.max(number),
+    }
+    per_file = cells.groupBy("layout", "position", F.get("names", F.col("position")).alias("column_name"), "file_name")
+    per_file = per_file.agg(*[value.alias(name) for name, value in measures.items()])
+    out = per_file.groupBy("layout", "position", "column_name").agg(
+        F.count("*").alias("n_files"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_missing").alias("n_missing"),
+        F.when(F.bool_and("numeric"), F.lit("number")).otherwise(F.lit("text")).alias("column_type"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    )
+    ranges = [F.when(F.col("column_type") == "number", F.col(c)).alias(name) for c, name in (("low", "min_value"), ("high", "max_value"))]
+    return out.select("layout", "position", "column_name", "n_files", "n_rows", "n_missing", "column_type", *ranges)
+
+
+def csv_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the records of every good CSV file of the uploads folder. Files are judged as a
+    whole; rejected ones are quarantined with their reason, and the records of the others are
+    written as typed tables per header layout. One row per loaded record."""
+    files = read_table(spark, data_dir, "upload_files").filter(ascii_lower(F.col("path")).endswith(".csv"))
+    records = cut_lineage(csv_records(files))
+    loaded = records.filter(F.col("reason").isNull()).drop("reason")
+
+    def write(path: str) -> None:
+        write_typed_tables(loaded, ["file_id", "record_no"], f"{path}/loaded")
+        records.filter(F.col("reason").isNotNull()).select("file_id", "reason").write.parquet(f"{path}/quarantine")
+
+    publish(spark, output_path(spark, "csv_folder"), write)
+    numbers = F.transform("cells", lambda c: F.when(c.rlike("[0-9]"), parse_double(c)))
+    return loaded.select("file_id", "record_no", "column_names", "cells", numbers.alias("numbers"))
+
+
 SPEND_HEADER = ["tv", "radio", "newspaper", "sales"]
 
 
@@ -138,7 +191,7 @@ def spend_csv_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered by (file_name, line_no), the first 20% are the test set; training medians,
     scaling, least squares. One row: n_files, n_train, n_test, mse, r2."""
     data, files = _layouts(spark, data_dir)
-    lowered = F.transform("header", lambda h: F.lower(F.trim(h)))
+    lowered = F.transform("header", lambda h: ascii_lower(F.trim(h)))
     spend = files.filter((lowered == F.array(*[F.lit(h) for h in SPEND_HEADER])) & (F.col("n_rows") > 0) & (F.col("n_ragged") == 0))
     spend_files = spend.select("file_name")
     n_files = spend_files.count()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabml.functions.parsing import is_float_literal, parse_double, split_csv_line
+from tabml.functions.parsing import ascii_lower, is_float_literal, parse_double, split_csv_line
 from tabml.session import cut_lineage
 
 # Files whose per-file summary may be broadcast to every task.
@@ -51,7 +51,7 @@ def file_layouts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.count("*").alias("n_rows"), F.count_if(F.size("cells") != F.col("n_columns")).alias("n_ragged")
     )
     files = heads.join(counts, "file_name", "left").fillna(0, ["n_rows", "n_ragged"])
-    lowered = F.transform("header", lambda h: F.lower(F.trim(h)))
+    lowered = F.transform("header", lambda h: ascii_lower(F.trim(h)))
     files = files.withColumn("duplicate_header", F.size(F.array_distinct(lowered)) < F.size("header"))
     reason = (
         F.when(F.col("n_rows") == 0, F.lit("no_rows"))

@@ -9,8 +9,9 @@ table; a chosen model (a few vectors) is the only thing that reaches the driver.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.operators.supervised import FittedModel
@@ -66,8 +67,13 @@ def load_model(models: DataFrame, name: str, kind: str | None = None) -> tuple[i
     row = latest_valid(models, name, kind).first()
     if row is None:
         raise LookupError(f"no valid stored model named {name!r}")
+    return int(row["model_id"]), as_model(row)
+
+
+def as_model(row: Row) -> FittedModel:
+    """The model that a valid row of the store holds."""
     medians = row["medians"]
-    model = FittedModel(
+    return FittedModel(
         kind=row["model_kind"],
         target=row["target"],
         features=tuple(row["feature_names"]),
@@ -76,7 +82,6 @@ def load_model(models: DataFrame, name: str, kind: str | None = None) -> tuple[i
         std=tuple(float(v) for v in row["std"]),
         medians=tuple(float(v) for v in medians) if medians is not None and len(medians) == len(row["feature_names"]) else None,
     )
-    return int(row["model_id"]), model
 
 
 def rejected_versions(models: DataFrame, name: str) -> DataFrame:
@@ -86,8 +91,9 @@ def rejected_versions(models: DataFrame, name: str) -> DataFrame:
     )
 
 
-def save_model(spark: SparkSession, store_path: str, name: str, model: FittedModel) -> int:
-    """Append a model as the next version of its name; returns the new model_id.
+def save_model(spark: SparkSession, store_path: str, name: str, model: FittedModel, after_version: int = 0) -> int:
+    """Append a model as the next version of its name, above `after_version`; returns the new
+    model_id. Ids are random, so jobs that store models at the same time do not share one.
 
     The store is an append-only parquet folder; a version is written by one small job
     and becomes visible atomically with its file commit.
@@ -95,17 +101,16 @@ def save_model(spark: SparkSession, store_path: str, name: str, model: FittedMod
     try:
         existing = spark.read.schema(STORE_SCHEMA).parquet(store_path)
         stats = existing.agg(
-            F.max("model_id").alias("max_id"),
             F.max(F.when(F.col("model_name") == name, F.col("version"))).alias("max_version"),
         ).first()
-        next_id = int(stats["max_id"]) + 1 if stats["max_id"] is not None else 1
-        version = int(stats["max_version"]) + 1 if stats["max_version"] is not None else 1
+        version = max(int(stats["max_version"] or 0), after_version) + 1
     except Exception as err:  # a store that does not exist yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        next_id, version = 1, 1
+        version = after_version + 1
+    model_id = uuid.uuid4().int >> 65
     row = (
-        next_id,
+        model_id,
         name,
         version,
         model.kind,
@@ -118,7 +123,7 @@ def save_model(spark: SparkSession, store_path: str, name: str, model: FittedMod
         dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
     )
     spark.createDataFrame([row], STORE_SCHEMA).coalesce(1).write.mode("append").parquet(store_path)
-    return next_id
+    return model_id
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:

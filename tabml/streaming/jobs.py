@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.functions.parsing import split_csv_line
+from tabml.functions.parsing import ascii_lower, split_csv_line
 from tabml.functions.timeutil import utc_date
 from tabml.session import output_path
 from tabml.sources import model_store
@@ -115,7 +115,7 @@ def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     _run_append(parsed, staging, spark)
     files = latest_per_key(spark.read.parquet(sink), ["file_name"])
     header = split_csv_line(F.col("header_text"))
-    lowered = F.transform(header, lambda h: F.lower(F.trim(h)))
+    lowered = F.transform(header, lambda h: ascii_lower(F.trim(h)))
     n_rows = F.greatest(F.col("non_blank") - 1, F.lit(0))
     reason = (
         F.when(n_rows == 0, F.lit("no_rows"))
