@@ -7,6 +7,7 @@ import hashlib
 import os
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tabml.operators.metrics import cluster_indices, one_row, purity_and_ari
 from tabml.operators.preprocess import MedianImputer, StandardScaler
 from tabml.operators.split import seeded_sample
 from tabml.operators.stats import approx_medians
-from tabml.session import output_path
+from tabml.session import cut_lineage, output_path
 from tabml.sources.tables import current_blocks, read_table
 
 PROFILE_FEATURES = (
@@ -403,25 +404,13 @@ def pca_loadings_report(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
 
 def pca_reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruction MSE and pooled R2 of the current blocks' features from the top k
-    components, k = 1..8, all computed in one aggregate over the data."""
+    components, k = 1..8. What k components lose is the variance along the others, so the
+    fitted eigenvalues give it without another pass over the rows."""
     blocks, cols, names = _filled_blocks(spark, data_dir)
     model = pca.fit_pca(blocks, cols)
     d = len(names)
-    aggs = []
-    for k in range(1, d + 1):
-        rec = model.truncate(k).reconstruction(cols)
-        sse = None
-        for c, r in zip(cols, rec):
-            term = (c - r) * (c - r)
-            sse = term if sse is None else sse + term
-        aggs.append(F.sum(sse).alias(f"sse{k}"))
-    row = blocks.agg(F.count("*").alias("n"), *aggs, *[F.var_pop(c).alias(f"v{i}") for i, c in enumerate(cols)]).first()
-    n = int(row["n"])
-    sst = sum((row[f"v{i}"] or 0.0) for i in range(d)) * n
-    out = []
-    for k in range(1, d + 1):
-        sse = float(row[f"sse{k}"])
-        out.append((k, sse / (n * d), 1.0 if sst == 0 else 1.0 - sse / sst))
+    left = [(model.n - 1) * float(np.maximum(model.all_variances[k:], 0.0).sum()) for k in range(d + 1)]
+    out = [(k, left[k] / (model.n * d), 1.0 - left[k] / left[0] if left[0] else 1.0) for k in range(1, d + 1)]
     return spark.createDataFrame(out, "k int, mse double, r2 double")
 
 
@@ -477,16 +466,14 @@ def block_geo_kmeans(spark: SparkSession, data_dir: str, k: int = 20, seed: int
     row per cluster with size, centroid and total inertia; each block's cluster is written."""
     blocks = current_blocks(spark, data_dir, ["longitude", "latitude"])
     scaler = StandardScaler.fit(blocks, ["longitude", "latitude"])
-    z = blocks.select("block_id", scaler.column(0).alias("zlon"), scaler.column(1).alias("zlat")).cache()
-    start = [x for _, x in clustering.kmeans_plus_plus(z, "block_id", ["zlon", "zlat"], k, seed)]
-    centres, _ = clustering.lloyd(z, ["zlon", "zlat"], start, key="block_id", seed=seed)
-    idx, d2 = clustering.assign(z, ["zlon", "zlat"], centres)
-    labelled = z.select("block_id", idx.cast("int").alias("cluster"), d2.alias("d2"))
-    labelled.select("block_id", "cluster").write.mode("overwrite").parquet(output_path(spark, "block_geo_clusters"))
-    stats = labelled.groupBy("cluster").agg(F.count("*").alias("size"), F.sum("d2").alias("w")).collect()
-    inertia = float(sum(r["w"] for r in stats))
-    z.unpersist()
+    z = cut_lineage(blocks.select("block_id", scaler.column(0).alias("zlon"), scaler.column(1).alias("zlat")))
+    fits = clustering.kmeans_runs(z, "block_id", ["zlon", "zlat"], k, [seed])
+    rows = []
+    for fit in fits:
+        cluster, _ = clustering.assign(z, ["zlon", "zlat"], fit.centres)
+        z.select("block_id", cluster.alias("cluster")).write.mode("overwrite").parquet(output_path(spark, "block_geo_clusters"))
+        rows = [(i, int(size), *map(float, centre), fit.inertia) for i, (size, centre) in enumerate(zip(fit.sizes, fit.centres)) if size]
     return spark.createDataFrame(
-        [(int(r["cluster"]), int(r["size"]), float(centres[r["cluster"]][0]), float(centres[r["cluster"]][1]), inertia) for r in stats],
+        rows,
         "cluster int, size long, centroid_lon double, centroid_lat double, inertia double",
     )

@@ -30,10 +30,14 @@ def write_typed_tables(records: DataFrame, keys: Sequence[str], path: str) -> No
     columns = cells.groupBy("layout", "position").agg(
         F.min(F.get("column_names", F.col("position"))).alias("name"), F.coalesce(F.bool_and(is_float_literal("cell")), F.lit(True)).alias("number")
     )
-    fields = defaultdict(list)
+    fields, taken = defaultdict(list), defaultdict(set)
     for row in columns.orderBy("layout", "position").collect():
         cell = F.get("cells", F.lit(row["position"]))
-        fields[row["layout"]].append((parse_double(cell) if row["number"] else cell).alias(row["name"] or f"column_{row['position']}"))
+        name = row["name"] or f"column_{row['position']}"
+        while name.lower() in taken[row["layout"]]:  # Spark also takes É and é for one name
+            name += "_"
+        taken[row["layout"]].add(name.lower())
+        fields[row["layout"]].append((parse_double(cell) if row["number"] else cell).alias(name))
     for name, record in fields.items():
         records.where(F.col("layout") == name).select(*keys, F.struct(*record).alias("record")).write.parquet(f"{path}/layout={name}")
 
