@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm.text import map_columns
+from tabml.session import cut_lineage
 
 PIECE_CHARS = 1000
 DICTIONARY_PIECES = 6000
 CALIBRATION_TEXTS = 4000
+LABELLED_ROWS = 40_000
 DICTIONARY_BYTES = 1 << 17
 _LEVEL = 3
 
@@ -77,6 +79,19 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     return weights[:-1] / scale, float(weights[-1])
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id", rows: int = LABELLED_ROWS) -> DataFrame:
+    """The labelled documents to learn from: about `rows` of them, or all if there are fewer.
+
+    They are drawn by a hash of the key, at one rate for all labels. Only keys are shuffled; the
+    drawn ones are few enough to broadcast, so texts stay where they are. Of several labels for
+    one key the highest counts.
+    """
+    known = labels.where(labels[label].isin(0, 1)).groupBy(key).agg(F.max(label).alias(label)).join(docs.select(key), key, "left_semi")
+    share = min(1.0, rows / max(known.count(), 1))
+    drawn = known.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return cut_lineage(docs.join(F.broadcast(drawn), key))
+
+
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id") -> QualityModel | None:
     """Learn from rows with a text and a label of 0 or 1; None if a class has none.
 
@@ -131,7 +146,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality score of every document; a third of them (`held_out`) never trains it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False)))
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    model = fit_quality(docs.where("NOT held_out").join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    model = fit_quality(labelled_sample(docs.where("NOT held_out").select("doc_id", "text"), labels))
     scored = score_quality(docs, model, carry=["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

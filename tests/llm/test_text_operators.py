@@ -204,3 +204,11 @@ def test_empty_tables(spark):
     assert quality.fit_quality(none.selectExpr("doc_id", "text", "1 AS quality")) is None
     vectors = spark.createDataFrame([], "vec_id long, vector array<long>")
     assert vector_search.top_inner_products(vectors, vectors, k=3).isEmpty()
+
+
+def test_labelled_sample_takes_each_labelled_document_once(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(1000)] + [(None, "no key")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 1200, 2)] + [(0, 1), (4, None), (7, None), (None, 1)], "doc_id long, quality int")
+    whole = quality.labelled_sample(docs, labels).collect()
+    assert sorted(r.doc_id for r in whole) == list(range(0, 1000, 2)) and {r.doc_id for r in whole if r.quality} == {0}
+    assert 50 < quality.labelled_sample(docs, labels, rows=100).count() < 150
