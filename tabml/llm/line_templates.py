@@ -1,13 +1,12 @@
 """Drop lines that recur across documents, found with a tree of line templates.
 
 The tree has a fixed depth: a line goes to a leaf by its number of words and its first words,
-words with digits all alike. In a leaf, lines that agree in most places form one template;
-places where they differ are variable fields. A template with lines in several documents is
-boilerplate. It stays in the document of lowest id and is dropped from all others, so no text
-leaves the corpus altogether.
+words with digits all alike. In a leaf, lines that agree in most places share a template;
+places where they differ are variable fields.
 
-A document made up almost wholly of recurring lines is a copy, not a page with boilerplate. It
-stays whole, for near-duplicate removal to judge.
+Near copies of a document count as one with it: their common lines are no boilerplate. A line
+that recurs beyond such a group stays in the group of lowest id and is dropped from all others,
+so no text leaves the corpus altogether and copies stay copies.
 """
 
 from __future__ import annotations
@@ -19,24 +18,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabml.llm.near_duplicates import near_duplicate_groups
 from tabml.llm.text import _powers, map_columns, mix, text_buffer, words
 from tabml.session import cut_lineage, ship_package
 
 LEADING_WORDS = 4
 MIN_WORDS = 8
-SIMILARITY = 0.8
-COPY_SHARE = 0.8
+#: Lines of a template differ in one place of so many at most.
+PLACES_PER_FIELD = 5
+#: Similarity of near copies. Up to a third of a page may be boilerplate that its copy lacks.
+COPY_THRESHOLD = (2, 3)
 _DIGIT = np.isin(np.arange(256), np.arange(ord("0"), ord("9") + 1))
 _FIELD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Of every line with MIN_WORDS words: its row, its number in the text, its leaf, its hash,
-    and the range of its words in the array of all words' hashes, which comes last."""
+    """Of every line of MIN_WORDS words: its row, its number in the text, its hash, and the range
+    of its words in the arrays that come last: all words' hashes, and whether they have digits."""
     data, offsets = text_buffer(texts)
     hashes, word_offsets, begins, ends = words(data, offsets)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data], dtype=np.int64)])
-    hashes = np.where(digits[ends] > digits[begins], _FIELD, hashes)
     breaks = np.flatnonzero(data == 10)
     row = np.repeat(np.arange(len(texts)), np.diff(word_offsets))
     line = np.searchsorted(breaks, begins)
@@ -49,122 +50,100 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
     up, down = _powers(len(hashes) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[:-1], dtype=np.uint64)])
     key = mix((total[stop] - total[start]) * down[start] + (stop - start).astype(np.uint64))
+    first_line = np.searchsorted(breaks, offsets[:-1])
+    return row[start], line[start] - first_line[row[start]], key.view(np.int64), start, stop, hashes, digits[ends] > digits[begins]
+
+
+def _distinct_lines(groups: pa.Array, texts: pa.Array) -> list[pa.Array]:
+    """One entry per distinct line of a batch, with its lowest and highest group."""
+    row, _, line, start, stop, hashes, digit = _lines(texts)
+    group = groups.to_numpy()[row]
+    order = np.lexsort((group, line))
+    line, group, start, stop = (x[order] for x in (line, group, start, stop))
+    new = np.ones(len(line), bool)
+    new[1:] = line[1:] != line[:-1]
+    first = np.flatnonzero(new)
+    high = group[np.append(first[1:], len(line))[: len(first)] - 1]
+    line, low, start, stop = (x[first] for x in (line, group, start, stop))
+    masked = np.where(digit, _FIELD, hashes)
     leaf = (stop - start).astype(np.uint64)
     for i in range(LEADING_WORDS):
-        leaf = mix(leaf ^ hashes[start + i])
-    first_line = np.searchsorted(breaks, offsets[:-1])
-    return row[start], line[start] - first_line[row[start]], leaf.view(np.int64), key.view(np.int64), start, stop, hashes
-
-
-def _distinct_lines(keys: pa.Array, texts: pa.Array) -> list[pa.Array]:
-    """One entry per distinct line of a batch, with the lowest and highest document id."""
-    row, _, leaf, key, start, stop, hashes = _lines(texts)
-    doc = keys.fill_null(np.iinfo(np.int64).min).to_numpy()[row]
-    order = np.argsort(key, kind="stable")
-    first = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))[: len(order)]
-    at = order[first]
-    low = np.minimum.reduceat(doc[order], first) if len(first) else doc
-    high = np.maximum.reduceat(doc[order], first) if len(first) else doc
-    small = (hashes >> np.uint64(48)).astype(np.uint16)
-    tokens = [small[start[i] : stop[i]].tobytes() for i in at]
-    entries = pa.StructArray.from_arrays([pa.array(leaf[at]), pa.array(key[at]), pa.array(tokens, pa.binary()), pa.array(low), pa.array(high)], ["leaf", "line", "words", "low", "high"])
-    ends = np.full(len(texts) + 1, len(at), np.int32)  # all of them in the first row's list
+        leaf = mix(leaf ^ masked[start + i])
+    small = (masked >> np.uint64(48)).astype(np.uint16)
+    tokens = [small[a:b].tobytes() for a, b in zip(start, stop)]
+    columns = {"leaf": leaf.view(np.int64), "line": line, "words": pa.array(tokens, pa.binary()), "low": low, "high": high}
+    entries = pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+    ends = np.full(len(texts) + 1, len(line), np.int32)  # all of them in the first row's list
     ends[0] = 0
     return [pa.ListArray.from_arrays(pa.array(ends), entries)]
 
 
-def _grow(leaf_words: list[bytes]) -> np.ndarray:
-    """The template number of each distinct line of a leaf."""
-    table = np.stack([np.frombuffer(w, np.uint16) for w in leaf_words]).astype(np.int32)
-    out = np.full(len(table), -1)
-    templates = np.empty_like(table)
-    n = 0
-    for i, line in enumerate(table):
-        if n:
-            same = (templates[:n] == line).mean(axis=1)
-            best = int(same.argmax())
-            if same[best] >= SIMILARITY:
-                templates[best][templates[best] != line] = -1  # a variable field from now on
-                out[i] = best
-                continue
-        templates[n] = line
-        out[i] = n
-        n += 1
-    return out
-
-
-def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines of recurring templates with the lowest document id of the template. The rows come
-    sorted by leaf and line; one leaf is held at a time."""
-    names = ["line", "first_doc"]
-
-    def leaf_lines(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        lines: dict[int, list] = {}
-        for _, line, tokens, low, high in rows:
-            seen = lines.setdefault(line, [tokens, low, high])
-            seen[1], seen[2] = min(seen[1], low), max(seen[2], high)
-        keys = np.fromiter(lines, np.int64, len(lines))
-        low, high = (np.array([v[i] for v in lines.values()], np.int64) for i in (1, 2))
-        if len(lines) > 1:
-            template = _grow([v[0] for v in lines.values()])
-            lowest, highest = np.full(len(low), np.iinfo(np.int64).max), np.full(len(low), np.iinfo(np.int64).min)
-            np.minimum.at(lowest, template, low)
-            np.maximum.at(highest, template, high)
-            low, high = lowest[template], highest[template]
-        return keys[low != high], low[low != high]
-
-    held: list[tuple] = []
+def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `first_group`, the lowest group of the line's template. The rows (part, leaf, line,
+    words, low, high) come sorted by part and low, so the first line of a template has it, and
+    only these first lines are held."""
+    held, n = None, 0
+    templates, firsts = np.zeros((0, 0), np.uint16), np.zeros(0, np.int64)
     for batch in batches:
-        out: list[tuple[np.ndarray, np.ndarray]] = []
-        leaf = batch.column(0).to_numpy()
-        edges = np.concatenate([[0], np.flatnonzero(np.diff(leaf)) + 1, [len(leaf)]])
-        low, high, line = batch.column(3).to_numpy(), batch.column(4).to_numpy(), batch.column(1).to_numpy()
-        for a, b in zip(edges[:-1], edges[1:]):
-            if held and held[0][0] != leaf[a]:
-                out.append(leaf_lines(held))
-                held = []
-            if b - a == 1 and b < len(leaf) and not held:  # a leaf of one entry
-                if low[a] != high[a]:
-                    out.append((line[a:b], low[a:b]))
+        part, low = batch.column(0).to_numpy(), batch.column(4).to_numpy()
+        first = low.copy()
+        change = part[1:] != part[:-1]
+        alone = np.append(False, change) & np.append(change, False)  # the batch's ends may go on
+        for i in np.flatnonzero(~alone):
+            line = np.frombuffer(batch.column(3)[i].as_py(), np.uint16)
+            if part[i] != held:
+                held, n = part[i], 0
+                templates, firsts = np.zeros((4, len(line)), np.uint16), np.zeros(4, np.int64)
+            same = templates[:n] == line
+            fits = PLACES_PER_FIELD * (~same).sum(axis=1) <= len(line)
+            if fits.any():
+                first[i] = firsts[fits.argmax()]
                 continue
-            held.extend(zip(leaf[a:b], line[a:b], batch.column(2).slice(a, b - a).to_pylist(), low[a:b], high[a:b]))
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([o[i] for o in out])) for i in (0, 1)], names)
-    if held:
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in leaf_lines(held)], names)
+            if n == len(templates):
+                templates, firsts = np.concatenate([templates, templates]), np.concatenate([firsts, firsts])
+            templates[n], firsts[n] = line, low[i]
+            n += 1
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first)], [*batch.schema.names, "first_group"])
+
+
+def _template_lines(lines: DataFrame) -> DataFrame:
+    """Lines (leaf, line, words, low, high) that recur, with the lowest group of their template."""
+    rows = lines.select(F.col("leaf").alias("part"), "leaf", "line", "words", "low", "high").repartition("part").sortWithinPartitions("part", "low", "line")
+    grown = rows.mapInArrow(_earliest, "part long, leaf long, line long, words binary, low long, high long, first_group long")
+    return grown.where(F.col("first_group") != F.col("high")).select("line", "first_group")
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with recurring lines dropped from `text`, and `n_dropped` beside them.
 
-    Lines of fewer than MIN_WORDS words are never dropped: short lines recur by chance. Null
-    and empty texts stay as they are, and so do rows that repeat one another. Keys are integers.
+    Null and empty texts stay as they are. Keys are integers; rows of one key count as one
+    document.
     """
     ship_package(docs.sparkSession)
-    given = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    none = F.lit(-(2**63))
+    given = docs.select(F.coalesce(F.col(key).cast("long"), none).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    groups = near_duplicate_groups(given, "doc", "text", threshold=COPY_THRESHOLD).groupBy("doc").agg(F.min("component_id").alias("group"))
+    groups = cut_lineage(groups.where(F.col("group") != F.col("doc")))
+
     entries = "entries array<struct<leaf: long, line: long, words: binary, low: long, high: long>>"
-    distinct = map_columns(given, ["doc", "text"], entries, _distinct_lines, []).selectExpr("inline(entries)")
-    recurring = distinct.repartition("leaf").sortWithinPartitions("leaf", "line").mapInArrow(_recurring, "line long, first_doc long")
-    recurring = cut_lineage(recurring)
+    grouped = given.join(groups, "doc", "left").select(F.coalesce("group", "doc").alias("group"), "text")
+    entries = map_columns(grouped, ["group", "text"], entries, _distinct_lines, []).selectExpr("inline(entries)")
+    long = entries.groupBy("line").agg(*[f(c).alias(c) for f, c in ((F.first, "leaf"), (F.first, "words"), (F.min, "low"), (F.max, "high"))])
+    recurring = cut_lineage(_template_lines(long))
 
     def places(texts: pa.Array) -> list[pa.Array]:
-        row, number, _, line, *_ = _lines(texts)
+        row, number, line, *_ = _lines(texts)
         offsets = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
         lines = pa.StructArray.from_arrays([pa.array(number.astype(np.int32)), pa.array(line)], ["number", "line"])
         return [pa.ListArray.from_arrays(pa.array(offsets), lines)]
 
     lines = map_columns(given, ["text"], "lines array<struct<number: int, line: long>>", places, ["doc", "version"])
-    found = lines.select("doc", "version", F.inline("lines")).join(recurring, "line")
-    found = found.groupBy("doc", "version").agg(
-        F.collect_set("number").alias("all_numbers"),
-        F.collect_set(F.when(F.col("first_doc") != F.coalesce("doc", F.lit(-(2**63))), F.col("number"))).alias("drop_numbers"),
-    )
-    found = found.where(F.size("drop_numbers") > 0).withColumnsRenamed({"doc": "found_doc", "version": "found_version"})
-    joined = docs.join(found, F.col(key).cast("long").eqNullSafe(F.col("found_doc")) & (F.xxhash64(docs[text]) == F.col("found_version")), "left")
-    split = F.split(docs[text], "\n")
-    repeated = F.aggregate(F.transform("all_numbers", lambda i: F.length(F.get(split, i))), F.lit(0), lambda a, b: a + b)
-    drops = F.coalesce(repeated < COPY_SHARE * F.length(docs[text]), F.lit(False))
-    kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("drop_numbers", i)), "\n")
+    found = lines.select("doc", "version", F.inline("lines")).join(recurring, "line").join(groups, "doc", "left")
+    found = found.where(F.coalesce("group", "doc") != F.col("first_group"))
+    found = found.groupBy(F.col("doc").alias("found_doc"), F.col("version").alias("found_version")).agg(F.collect_set("number").alias("drop_numbers"))
+    joined = docs.join(found, (F.coalesce(docs[key].cast("long"), none) == F.col("found_doc")) & (F.xxhash64(docs[text]) == F.col("found_version")), "left")
+    drops = F.col("drop_numbers").isNotNull()
+    kept = F.array_join(F.filter(F.split(docs[text], "\n"), lambda _, i: ~F.array_contains("drop_numbers", i)), "\n")
     columns = [F.when(drops, kept).otherwise(docs[text]).alias(text) if c == text else docs[c] for c in docs.columns if c != "n_dropped"]
     return joined.select(*columns, F.when(drops, F.size("drop_numbers")).otherwise(0).alias("n_dropped"))
 

@@ -83,6 +83,18 @@ def test_recurring_lines_stay_in_one_document(spark):
     assert got[50].text == own[0] and got[60].text is None and got[61].text == ""
 
 
+def _without_lines(spark, texts, **options):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in line_templates.drop_recurring_lines(docs, **options).orderBy("doc_id").collect()]
+
+
+def test_copies_lose_boilerplate_and_stay_copies(spark):
+    own = _random_texts(3, seed=11)
+    body = "\n".join(" ".join(own[1].split()[i : i + 9]) for i in range(0, 27, 9)) + "\n" + own[2]
+    banner = "please read the terms of use before you go on"
+    assert _without_lines(spark, [f"{own[0]}\n{banner}", f"{body}\n{banner}", f"{body}\n{banner}"]) == [f"{own[0]}\n{banner}", body, body]
+
+
 def test_benchmark_items_are_found_by_containment(spark):
     item = "One small step, for a man; one giant leap for all of mankind today"
     texts = [f"before {item.upper()} after", item.replace("today", "now"), "one small step for a man", None, ""]
