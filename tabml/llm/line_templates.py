@@ -4,6 +4,9 @@ The tree has a fixed depth: a line goes to a leaf by its number of words and its
 words with digits all alike. In a leaf, lines that agree in most places share a template;
 places where they differ are variable fields.
 
+Short lines recur by chance. They must be equal, and in more documents than their words' shares
+of the corpus explain. A line of one word is never more frequent than its word, so it stays.
+
 Near copies of a document count as one with it: their common lines are no boilerplate. A line
 that recurs beyond such a group stays in the group of lowest id and is dropped from all others,
 so no text leaves the corpus altogether and copies stay copies.
@@ -18,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.near_duplicates import near_duplicate_groups
+from tabml.llm.near_duplicates import near_duplicate_groups, word_counts
 from tabml.llm.text import _powers, map_columns, mix, text_buffer, words
 from tabml.session import cut_lineage, ship_package
 
@@ -26,6 +29,8 @@ LEADING_WORDS = 4
 MIN_WORDS = 8
 #: Lines of a template differ in one place of so many at most.
 PLACES_PER_FIELD = 5
+#: Short lines in no more groups than this are not told from chance.
+CHANCE_GROUPS = 10
 #: Similarity of near copies. Up to a third of a page may be boilerplate that its copy lacks.
 COPY_THRESHOLD = (2, 3)
 _DIGIT = np.isin(np.arange(256), np.arange(ord("0"), ord("9") + 1))
@@ -33,7 +38,7 @@ _FIELD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Of every line of MIN_WORDS words: its row, its number in the text, its hash, and the range
+    """Of every line of several words: its row, its number in the text, its hash, and the range
     of its words in the arrays that come last: all words' hashes, and whether they have digits."""
     data, offsets = text_buffer(texts)
     hashes, word_offsets, begins, ends = words(data, offsets)
@@ -45,8 +50,8 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
     new[1:] = (row[1:] != row[:-1]) | (line[1:] != line[:-1])
     start = np.flatnonzero(new)
     stop = np.append(start[1:], len(hashes))[: len(start)]
-    long = stop - start >= MIN_WORDS
-    start, stop = start[long], stop[long]
+    several = stop - start > 1
+    start, stop = start[several], stop[several]
     up, down = _powers(len(hashes) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[:-1], dtype=np.uint64)])
     key = mix((total[stop] - total[start]) * down[start] + (stop - start).astype(np.uint64))
@@ -54,24 +59,30 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return row[start], line[start] - first_line[row[start]], key.view(np.int64), start, stop, hashes, digits[ends] > digits[begins]
 
 
-def _distinct_lines(groups: pa.Array, texts: pa.Array) -> list[pa.Array]:
-    """One entry per distinct line of a batch, with its lowest and highest group."""
+def _distinct_lines(groups: pa.Array, texts: pa.Array, counts: np.ndarray) -> list[pa.Array]:
+    """One entry per distinct line of a batch, with its lowest and highest group. A short line has
+    an entry per group, without words, and the number of places where chance would put it."""
     row, _, line, start, stop, hashes, digit = _lines(texts)
-    group = groups.to_numpy()[row]
+    group, short = groups.to_numpy()[row], stop - start < MIN_WORDS
     order = np.lexsort((group, line))
-    line, group, start, stop = (x[order] for x in (line, group, start, stop))
+    line, group, short, start, stop = (x[order] for x in (line, group, short, start, stop))
     new = np.ones(len(line), bool)
-    new[1:] = line[1:] != line[:-1]
+    new[1:] = (line[1:] != line[:-1]) | (short[1:] & (group[1:] != group[:-1]))
     first = np.flatnonzero(new)
     high = group[np.append(first[1:], len(line))[: len(first)] - 1]
-    line, low, start, stop = (x[first] for x in (line, group, start, stop))
+    line, low, short, start, stop = (x[first] for x in (line, group, short, start, stop))
+
+    total = max(int(counts.sum()), 1)
+    shares = np.log(np.maximum(counts[(hashes & np.uint64(len(counts) - 1)).astype(np.int64)], 1) / total)
+    shares = np.concatenate([[0.0], np.cumsum(shares)])
+    chance = total * np.exp(shares[stop] - shares[start])
     masked = np.where(digit, _FIELD, hashes)
     leaf = (stop - start).astype(np.uint64)
     for i in range(LEADING_WORDS):
-        leaf = mix(leaf ^ masked[start + i])
+        leaf[~short] = mix(leaf[~short] ^ masked[start[~short] + i])
     small = (masked >> np.uint64(48)).astype(np.uint16)
-    tokens = [small[a:b].tobytes() for a, b in zip(start, stop)]
-    columns = {"leaf": leaf.view(np.int64), "line": line, "words": pa.array(tokens, pa.binary()), "low": low, "high": high}
+    tokens = [None if s else small[a:b].tobytes() for s, a, b in zip(short, start, stop)]
+    columns = {"leaf": leaf.view(np.int64), "line": line, "words": pa.array(tokens, pa.binary()), "low": low, "high": high, "chance": chance}
     entries = pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
     ends = np.full(len(texts) + 1, len(line), np.int32)  # all of them in the first row's list
     ends[0] = 0
@@ -119,17 +130,23 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     Null and empty texts stay as they are. Keys are integers; rows of one key count as one
     document.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     none = F.lit(-(2**63))
     given = docs.select(F.coalesce(F.col(key).cast("long"), none).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     groups = near_duplicate_groups(given, "doc", "text", threshold=COPY_THRESHOLD).groupBy("doc").agg(F.min("component_id").alias("group"))
     groups = cut_lineage(groups.where(F.col("group") != F.col("doc")))
+    counts = spark.sparkContext.broadcast(word_counts(given))
 
-    entries = "entries array<struct<leaf: long, line: long, words: binary, low: long, high: long>>"
+    entries = "entries array<struct<leaf: long, line: long, words: binary, low: long, high: long, chance: double>>"
     grouped = given.join(groups, "doc", "left").select(F.coalesce("group", "doc").alias("group"), "text")
-    entries = map_columns(grouped, ["group", "text"], entries, _distinct_lines, []).selectExpr("inline(entries)")
-    long = entries.groupBy("line").agg(*[f(c).alias(c) for f, c in ((F.first, "leaf"), (F.first, "words"), (F.min, "low"), (F.max, "high"))])
-    recurring = cut_lineage(_template_lines(long))
+    entries = map_columns(grouped, ["group", "text"], entries, lambda g, t: _distinct_lines(g, t, counts.value), []).selectExpr("inline(entries)")
+    entries = cut_lineage(entries)
+    short = entries.where("words IS NULL").groupBy("line", "low").agg(F.max("chance").alias("chance"))
+    short = short.groupBy("line").agg(F.min("low").alias("first_group"), F.count("*").alias("n"), F.max("chance").alias("chance"))
+    short = short.where(F.col("n") > CHANCE_GROUPS + 2 * F.col("chance")).select("line", "first_group")
+    long = entries.where("words IS NOT NULL").groupBy("line").agg(*[f(c).alias(c) for f, c in ((F.first, "leaf"), (F.first, "words"), (F.min, "low"), (F.max, "high"))])
+    recurring = cut_lineage(_template_lines(long).union(short))
 
     def places(texts: pa.Array) -> list[pa.Array]:
         row, number, line, *_ = _lines(texts)

@@ -38,7 +38,7 @@ _COUNTERS = 1 << 20
 _BITMAP_WORDS = 8
 
 
-def _word_counts(texts: DataFrame) -> np.ndarray:
+def word_counts(texts: DataFrame) -> np.ndarray:
     """Occurrences of words by the low bits of their hash, summed over all texts by Spark."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +78,7 @@ def _bitmap(hashes: np.ndarray) -> np.ndarray:
 
 def _sets(texts: DataFrame, k: int, threshold: tuple[int, int]) -> DataFrame:
     """Per row its key, the digest and size of its set, its bitmap and its index entries."""
-    counts = _word_counts(texts)
+    counts = word_counts(texts)
     frequent = max(64.0, FREQUENT_SHARE * float(counts.sum()))
     shared = texts.sparkSession.sparkContext.broadcast(counts)
 

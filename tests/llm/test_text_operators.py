@@ -95,6 +95,14 @@ def test_copies_lose_boilerplate_and_stay_copies(spark):
     assert _without_lines(spark, [f"{own[0]}\n{banner}", f"{body}\n{banner}", f"{body}\n{banner}"]) == [f"{own[0]}\n{banner}", body, body]
 
 
+def test_short_lines_go_if_more_frequent_than_chance(spark):
+    own = _random_texts(30, seed=12, words=40)
+    common = " ".join(own[0].split()[:2])  # two of forty words meet by chance
+    texts = [f"{t}\n{common}" if i < 12 else t for i, t in enumerate(own)]
+    notice = "\nall rights reserved"
+    assert _without_lines(spark, [t + notice for t in texts]) == [texts[0] + notice, *texts[1:]]
+
+
 def test_benchmark_items_are_found_by_containment(spark):
     item = "One small step, for a man; one giant leap for all of mankind today"
     texts = [f"before {item.upper()} after", item.replace("today", "now"), "one small step for a man", None, ""]
