@@ -33,6 +33,8 @@ PLACES_PER_FIELD = 5
 CHANCE_GROUPS = 10
 #: Similarity of near copies. Up to a third of a page may be boilerplate that its copy lacks.
 COPY_THRESHOLD = (2, 3)
+#: Leaves with more lines are dealt out over several tasks.
+LEAF_LINES = 5000
 _DIGIT = np.isin(np.arange(256), np.arange(ord("0"), ord("9") + 1))
 _FIELD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -117,14 +119,35 @@ def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first)], [*batch.schema.names, "first_group"])
 
 
-def _template_lines(lines: DataFrame) -> DataFrame:
-    """Lines (leaf, line, words, low, high) that recur, with the lowest group of their template."""
-    rows = lines.select(F.col("leaf").alias("part"), "leaf", "line", "words", "low", "high").repartition("part").sortWithinPartitions("part", "low", "line")
-    grown = rows.mapInArrow(_earliest, "part long, leaf long, line long, words binary, low long, high long, first_group long")
-    return grown.where(F.col("first_group") != F.col("high")).select("line", "first_group")
+def _template_lines(lines: DataFrame, leaf_lines: int) -> DataFrame:
+    """Lines (leaf, line, words, low, high) that recur, with the lowest group of their template.
 
+    The lines of a large leaf are first dealt out at random, which settles most lines of frequent
+    templates. The others meet by a block of words: with one block more than places may differ,
+    two lines of a template are equal in one of them.
+    """
 
-def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    def grown(rows: DataFrame) -> DataFrame:
+        rows = rows.select("part", "leaf", "line", "words", "low", "high").repartition("part").sortWithinPartitions("part", "low", "line")
+        return rows.mapInArrow(_earliest, "part long, leaf long, line long, words binary, low long, high long, first_group long")
+
+    recurs = F.col("first_group") != F.col("high")
+    large = cut_lineage(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > leaf_lines))
+    if large.isEmpty():
+        return grown(lines.withColumn("part", F.col("leaf"))).where(recurs).select("line", "first_group")
+    small = grown(lines.join(large, "leaf", "left_anti").withColumn("part", F.col("leaf")))
+    dealt = lines.join(large, "leaf").withColumn("part", F.expr(f"xxhash64(leaf, pmod(line, ceil(n / {leaf_lines})))"))
+    dealt = cut_lineage(grown(dealt))
+    settled = F.col("first_group") < F.col("low")
+    rest = dealt.where(~settled).withColumn("size", F.expr("octet_length(words) div 2")).withColumn("blocks", F.expr(f"size div {PLACES_PER_FIELD} + 1"))
+    edge = f"({LEADING_WORDS} + (i + {{}}) * (size - {LEADING_WORDS}) div blocks)"
+    block = f"substring(words, int(2 * {edge.format(0)} + 1), int(2 * ({edge.format(1)} - {edge.format(0)})))"
+    rest = rest.withColumn("part", F.expr(f"explode(transform(sequence(0, blocks - 1), i -> xxhash64(leaf, i, {block})))"))
+    found = small.union(dealt.where(settled)).union(grown(rest)).where(recurs)
+    return found.groupBy("line").agg(F.min("first_group").alias("first_group"))
+
+
+def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", leaf_lines: int = LEAF_LINES) -> DataFrame:
     """The documents with recurring lines dropped from `text`, and `n_dropped` beside them.
 
     Null and empty texts stay as they are. Keys are integers; rows of one key count as one
@@ -146,7 +169,7 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     short = short.groupBy("line").agg(F.min("low").alias("first_group"), F.count("*").alias("n"), F.max("chance").alias("chance"))
     short = short.where(F.col("n") > CHANCE_GROUPS + 2 * F.col("chance")).select("line", "first_group")
     long = entries.where("words IS NOT NULL").groupBy("line").agg(*[f(c).alias(c) for f, c in ((F.first, "leaf"), (F.first, "words"), (F.min, "low"), (F.max, "high"))])
-    recurring = cut_lineage(_template_lines(long).union(short))
+    recurring = cut_lineage(_template_lines(cut_lineage(long), leaf_lines).union(short))
 
     def places(texts: pa.Array) -> list[pa.Array]:
         row, number, line, *_ = _lines(texts)

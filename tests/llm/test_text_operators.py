@@ -103,6 +103,16 @@ def test_short_lines_go_if_more_frequent_than_chance(spark):
     assert _without_lines(spark, [t + notice for t in texts]) == [texts[0] + notice, *texts[1:]]
 
 
+def test_large_leaves_are_dealt_out_without_loss(spark):
+    own, rng = _random_texts(40, seed=14), random.Random(14)
+    word = lambda: "".join(rng.choices("klmnop", k=8))
+    tails = [[word() for _ in range(8)] for _ in range(20)]
+    lines = [" ".join(["a", "line", "begins", "here", *t]) for t in tails]
+    lines += [" ".join(["a", "line", "begins", "here", *t[:i % 8], word(), *t[i % 8 + 1 :]]) for i, t in enumerate(tails)]
+    texts = [f"{t}\n{line}" for t, line in zip(own, lines)]
+    assert _without_lines(spark, texts, leaf_lines=6) == _without_lines(spark, texts) == texts[:20] + own[20:]
+
+
 def test_benchmark_items_are_found_by_containment(spark):
     item = "One small step, for a man; one giant leap for all of mankind today"
     texts = [f"before {item.upper()} after", item.replace("today", "now"), "one small step for a man", None, ""]
