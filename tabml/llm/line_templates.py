@@ -2,7 +2,8 @@
 
 The tree has a fixed depth: a line goes to a leaf by its number of words and its first words,
 words with digits all alike. In a leaf, lines that agree in most places share a template;
-places where they differ are variable fields.
+places where they differ are variable fields. Rows of numbers agree by nature, so a template
+also needs enough fixed words without digits; other lines recur only if they are equal.
 
 Short lines recur by chance. They must be equal, and in more documents than their words' shares
 of the corpus explain. A line of one word is never more frequent than its word, so it stays.
@@ -29,6 +30,7 @@ LEADING_WORDS = 4
 MIN_WORDS = 8
 #: Lines of a template differ in one place of so many at most.
 PLACES_PER_FIELD = 5
+FIXED_SHARE = 2 / 3
 #: Short lines in no more groups than this are not told from chance.
 CHANCE_GROUPS = 10
 #: Similarity of near copies. Up to a third of a page may be boilerplate that its copy lacks.
@@ -97,6 +99,7 @@ def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     only these first lines are held."""
     held, n = None, 0
     templates, firsts = np.zeros((0, 0), np.uint16), np.zeros(0, np.int64)
+    field = np.uint16(_FIELD >> np.uint64(48))
     for batch in batches:
         part, low = batch.column(0).to_numpy(), batch.column(4).to_numpy()
         first = low.copy()
@@ -107,8 +110,11 @@ def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if part[i] != held:
                 held, n = part[i], 0
                 templates, firsts = np.zeros((4, len(line)), np.uint16), np.zeros(4, np.int64)
+            plain = line != field
+            if plain.sum() < FIXED_SHARE * len(line):
+                continue
             same = templates[:n] == line
-            fits = PLACES_PER_FIELD * (~same).sum(axis=1) <= len(line)
+            fits = (PLACES_PER_FIELD * (~same).sum(axis=1) <= len(line)) & ((same & plain).sum(axis=1) >= FIXED_SHARE * len(line))
             if fits.any():
                 first[i] = firsts[fits.argmax()]
                 continue

@@ -103,6 +103,13 @@ def test_short_lines_go_if_more_frequent_than_chance(spark):
     assert _without_lines(spark, [t + notice for t in texts]) == [texts[0] + notice, *texts[1:]]
 
 
+def test_rows_of_numbers_recur_only_if_equal(spark):
+    own, rng = _random_texts(4, seed=13), random.Random(13)
+    rows = [" ".join(str(rng.randint(100, 999)) for _ in range(9)) for _ in range(3)]
+    texts = [f"{t}\n{row}" for t, row in zip(own, [*rows, rows[0]])]
+    assert _without_lines(spark, texts) == texts[:3] + own[3:]
+
+
 def test_large_leaves_are_dealt_out_without_loss(spark):
     own, rng = _random_texts(40, seed=14), random.Random(14)
     word = lambda: "".join(rng.choices("klmnop", k=8))
