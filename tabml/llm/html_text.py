@@ -19,8 +19,12 @@ from tabml.llm.text import map_columns
 
 #: Elements without content, elements that show nothing, and elements whose content is raw text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("head script style template noscript iframe object svg math audio video canvas datalist select".split())
+_UNSEEN = frozenset("head script style template noscript iframe object audio video canvas datalist".split())
 _RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
+#: Elements that may stand in a head; any other ends it.
+_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes script style template".split())
+#: Elements of formulas and drawings that show nothing.
+_FOREIGN_UNSEEN = {"math": frozenset(("annotation", "annotation-xml")), "svg": frozenset("title desc metadata defs symbol clippath mask marker pattern".split())}
 #: Elements on lines of their own, and those of them with blank lines around.
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 _BLOCKS = _SPACED | frozenset("address article aside body center dd details dialog div dt fieldset figcaption footer form header html legend li main menu nav option search section summary caption tr td th thead tbody tfoot".split())
@@ -30,6 +34,8 @@ _ENDS = {
     "li": (frozenset(("li",)), frozenset(("ul", "ol", "menu", "table"))),
     "dt": (frozenset(("dt", "dd")), frozenset(("dl", "table"))),
     "dd": (frozenset(("dt", "dd")), frozenset(("dl", "table"))),
+    "option": (frozenset(("option",)), frozenset(("select", "datalist"))),
+    "optgroup": (frozenset(("option", "optgroup")), frozenset(("select", "datalist"))),
     "tr": (frozenset(("tr", "td", "th", "caption")), _TABLE),
     "td": (frozenset(("td", "th")), _TABLE),
     "th": (frozenset(("td", "th")), _TABLE),
@@ -110,12 +116,17 @@ class _Page:
         self.preformatted = 0
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in _HEAD:
+            self.end_head()
+        if tag in ("select", "input", "textarea"):
+            self.end("select")
         if tag in _BLOCKS and tag not in ("td", "th", "tr"):
             self.end_open(*_ENDS_PARAGRAPH)
         if tag in _ENDS:
             self.end_open(*_ENDS[tag])
         given = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(attributes)} if attributes.strip(" /") else {}
-        hidden = tag in _UNSEEN or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
+        foreign = [t for t in _FOREIGN_UNSEEN if self.counts.get(t)]
+        hidden = tag in _UNSEEN or any(tag in _FOREIGN_UNSEEN[t] for t in foreign) or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
         if tag in _VOID:
             if not (self.unseen or hidden):
                 self.void(tag, given)
@@ -125,7 +136,7 @@ class _Page:
             self.unseen += 1
             state = ["unseen"]
         else:
-            if tag in _BLOCKS:
+            if tag in _BLOCKS or (tag == "text" and foreign):
                 self.edge(tag)
             if tag in ("ul", "ol", "menu"):
                 start = given.get("start", "")
@@ -136,11 +147,27 @@ class _Page:
                 outside, self.flow = self.flow, _Flow()
                 span = given.get("colspan", "")
                 state = [min(max(int(span), 1), 1000) if re.fullmatch(r"\d{1,4}", span) else 1]
+            elif tag == "select":
+                size = given.get("size", "")
+                outside, self.flow = self.flow, _Flow()
+                state = ["multiple" in given or bool(re.fullmatch(r"0*[1-9]\d+|0*[2-9]", size))]
+            elif tag == "option" and self.counts.get("select"):
+                outside, self.flow = self.flow, _Flow()
+                state = [given.get("label"), "selected" in given, "disabled" in given]
+            elif tag == "optgroup" and self.counts.get("select"):
+                self.around("select").append((given.get("label", ""), False, True))
             elif tag == "tr" and self.counts.get("table"):
                 self.around("table").append([])
             self.preformatted += tag == "pre"
         self.open.append((tag, outside, state))
         self.counts[tag] = self.counts.get(tag, 0) + 1
+        if attributes.endswith("/") and (foreign or tag in _FOREIGN_UNSEEN):
+            self.pop()
+
+    def end_head(self) -> None:
+        """What comes now may not stand in a head, so an open one ends."""
+        if self.open and self.open[-1][0] == "head":
+            self.pop()
 
     def void(self, tag: str, given: dict[str, str]) -> None:
         if tag == "br":
@@ -203,6 +230,12 @@ class _Page:
                     rows.append([])
                 rows[-1].append((lines, state[0]))
                 return
+            if tag == "option":
+                self.around("select").append((state[0] or " ".join(lines), *state[1:]))
+                return
+            if tag == "select":
+                self.choice(*state)
+                return
             first = rest = "  " if tag == "blockquote" else ""
             if tag == "li":
                 count = self.around("ul", "ol", "menu")
@@ -214,9 +247,17 @@ class _Page:
             self.lines([(first if i == 0 else rest if line else "") + line for i, line in enumerate(lines)])
         elif tag == "table":
             self.lines(_aligned(state))
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or (tag == "text" and self.counts.get("svg")):
             self.edge(tag)
 
+    def choice(self, listed: bool, *options: tuple[str, bool, bool]) -> None:
+        """A list shows all its options (text, selected, disabled), a closed menu the chosen one."""
+        if listed:
+            self.lines([text for text, _, _ in options])
+            return
+        chosen = [text for text, selected, _ in options if selected][-1:] or [text for text, _, disabled in options if not disabled][:1]
+        self.flow.add("".join(chosen))
+
     def lines(self, lines: list[str]) -> None:
         """Finished lines of an inner block."""
         self.flow.end_line()
@@ -225,7 +266,9 @@ class _Page:
             self.flow.end_line(keep_empty=True)
 
     def text(self, text: str) -> None:
-        if self.unseen or not text:
+        if text.strip(" \t\n\r\f"):
+            self.end_head()
+        if self.unseen or not text or (self.counts.get("svg") and not (self.counts.get("text") or self.counts.get("foreignobject"))):
             return
         text = html.unescape(text).replace("\0", "")
         if not self.preformatted:
@@ -251,7 +294,7 @@ def visible_text(page: str | None) -> str:
             out.end(tag)
             continue
         out.start(tag, match[3])
-        if tag in _RAW:
+        if tag in _RAW and out.open[-1:] and out.open[-1][0] == tag:
             close = re.compile(f"</{re.escape(tag)}(?=[\\s/>])[^>]*>|\\Z", re.I).search(page, at)
             if tag in ("textarea", "xmp"):
                 out.text(page[at : close.start()])

@@ -232,6 +232,20 @@ def test_visible_text_layout():
     assert [html_text.visible_text(p) for p in (None, "", "a<b", "</p>x", "<div style='display: none'>x")] == ["", "", "a", "x", ""]
 
 
+def test_an_open_head_ends_where_the_body_begins():
+    pages = ["<html><head><title>t</title><body><p>text", "<head><meta charset=x><p>text", "<head><style>x</style> text", "<head><noscript><p>no</noscript></head>text"]
+    assert [html_text.visible_text(p) for p in pages] == ["text"] * 4
+
+
+def test_formulas_drawings_and_choices_show_their_text():
+    assert html_text.visible_text("so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math>.") == "so x=1."
+    drawing = "<svg><title/><defs><text>no</text></defs><desc>no</desc>no<text>Jan</text><text>F<tspan>eb</tspan></text></svg>end"
+    assert html_text.visible_text(drawing) == "Jan\nFeb\nend"
+    assert html_text.visible_text("in <select><option>red<option selected>blue</select> ink") == "in blue ink"
+    assert html_text.visible_text("<select><option disabled>no<optgroup label=no><option>red<option>blue</select>") == "red"
+    assert html_text.visible_text("<select multiple><optgroup label=ink><option>red<option>blue</select>") == "ink\nred\nblue"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicate_groups(none).isEmpty()
