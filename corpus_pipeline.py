@@ -21,9 +21,19 @@ from tabml.session import scratch_path
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in some language; those without a text or a letter go."""
-    marked = predict_language(docs, fit_language_vectors(docs))
-    return marked.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Documents in some language; those without a text or a letter go.
+
+    So do texts unlike every language: those with less than half the score that 99 in 100
+    labelled documents of about their length reach. Without labels nothing can be compared, and
+    all texts with letters stay.
+    """
+    languages = fit_language_vectors(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    marked = predict_language(docs, languages).withColumn("size_class", F.floor(F.log2(F.length("text") + 1)))
+    floors = marked.where("lang_pred = lang").groupBy("size_class").agg((F.percentile_approx("score", 0.01) / 2).alias("floor"))
+    marked = marked.where(F.col("lang_pred") != UNDETERMINED).join(F.broadcast(floors), "size_class", "left")
+    return marked.where(F.col("score") >= F.coalesce("floor", F.lit(0))).select(docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tabml.llm import (
     decontamination,
     hidden_markov,
@@ -174,6 +176,17 @@ def test_languages_and_texts_without_letters(spark):
     assert language_id.predict_language(docs, {}).where("lang_pred != 'und'").isEmpty()
 
 
+def test_texts_unlike_any_language_go_and_unlabelled_corpora_stay(spark):
+    rng = random.Random(16)
+    make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(60))
+    rows = [(i, make("abcde" if i % 2 else "vwxyz"), "one" if i % 2 else "two", None) for i in range(40)]
+    rows += [(50, make("abcde"), None, None), (51, make("klmnop"), None, None), (52, "123 !?", None, None), (53, None, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = lambda df: sorted(r.doc_id for r in corpus_pipeline.keep_language(spark, df, "").collect())
+    assert kept(docs) == [*range(40), 50]
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == [*range(40), 50, 51]
+
+
 def test_quality_separates_labelled_classes(spark):
     good = [(i, t, 1) for i, t in enumerate(_random_texts(150, seed=8))]
     bad = [(200 + i, t.replace(" ", "%% "), 0) for i, t in enumerate(_random_texts(150, seed=9))]
