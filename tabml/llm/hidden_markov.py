@@ -28,7 +28,6 @@ FREQUENT_WORDS = 4096
 COUNTED_WORDS = 1 << 17
 ROUNDS = 5
 _ENDINGS = 256
-_SEGMENT = 256
 _PRIOR = 200.0
 
 
@@ -112,10 +111,11 @@ class MarkovModel:
     emits: np.ndarray
 
 
-def _forward(model: MarkovModel, symbols: np.ndarray, begins: np.ndarray, lengths: np.ndarray, keep: np.ndarray | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Natural-log likelihood of sequences that come longest first, by the scaled recursion;
-    `keep` takes the state probabilities of every step."""
-    likelihood, scales = np.zeros(len(begins)), []
+def _forward(model: MarkovModel, symbols: np.ndarray, begins: np.ndarray, lengths: np.ndarray, keep: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Natural-log likelihood of sequences that come longest first, by the scaled recursion, and
+    how many of them reach each step; `keep` takes the state probabilities and scales, step by
+    step."""
+    likelihood, at = np.zeros(len(begins)), 0
     state = None
     active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left")  # longer than each step
     for step, n in enumerate(active):
@@ -125,33 +125,36 @@ def _forward(model: MarkovModel, symbols: np.ndarray, begins: np.ndarray, length
         state /= scale[:, None]
         likelihood[:n] += np.log(scale)
         if keep is not None:
-            keep[step, :n] = state
-            scales.append(scale)
-    return likelihood, scales
+            keep[0][at : at + n], keep[1][at : at + n] = state, scale
+            at += n
+    return likelihood, active
 
 
 def expected_counts(model: MarkovModel, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions of some texts, long ones in segments."""
-    begins = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, b, _SEGMENT) for a, b in zip(offsets[:-1], offsets[1:]))]).astype(np.int64)
-    text_ends = offsets[np.searchsorted(offsets, begins, "right")]
-    lengths = np.minimum(text_ends - begins, _SEGMENT)
+    """Expected starts, moves and emissions of some texts, each taken as a whole."""
+    lengths = np.diff(offsets)
     order = np.argsort(-lengths, kind="stable")
-    begins, lengths = begins[order], lengths[order]
-    states = np.zeros((_SEGMENT, len(begins), len(model.start)))
-    _, scales = _forward(model, symbols, begins, lengths, states)
+    begins, lengths = offsets[:-1][order], lengths[order]
+    states, scales = np.zeros((len(symbols), len(model.start))), np.zeros(len(symbols))
+    _, active = _forward(model, symbols, begins, lengths, (states, scales))
+    seen = np.zeros(len(symbols), np.int64)
     ahead = np.ones((len(begins), len(model.start)))
     moves = np.zeros_like(model.moves)
-    for step in range(len(scales) - 1, 0, -1):
-        n = len(scales[step])
-        back = model.emits[symbols[begins[:n] + step]] * ahead[:n] / scales[step][:, None]
-        moves += states[step - 1, :n].T @ back
-        states[step, :n] *= ahead[:n]
-        ahead[:n] = back @ model.moves.T
-    states[0] *= ahead
-    used = np.arange(_SEGMENT)[:, None] < lengths
-    seen = symbols[(begins + np.arange(_SEGMENT)[:, None])[used]]
-    emits = np.stack([np.bincount(seen, states[..., k][used], len(model.emits)) for k in range(len(model.start))], axis=1)
-    return states[0].sum(axis=0), moves * model.moves, emits
+    end = len(symbols)
+    for step in range(len(active) - 1, -1, -1):
+        n = active[step]
+        at = end - n
+        seen[at:end] = symbols[begins[:n] + step]
+        if step:
+            back = model.emits[seen[at:end]] * ahead[:n] / scales[at:end, None]
+            before = at - active[step - 1]
+            moves += states[before : before + n].T @ back
+        states[at:end] *= ahead[:n]
+        if step:
+            ahead[:n] = back @ model.moves.T
+        end = at
+    emits = np.stack([np.bincount(seen, states[:, k], len(model.emits)) for k in range(len(model.start))], axis=1)
+    return states[: len(begins)].sum(axis=0), moves * model.moves, emits
 
 
 def fit_markov(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> MarkovModel:

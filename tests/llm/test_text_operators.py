@@ -233,6 +233,15 @@ def test_forward_recursion_sums_over_all_state_paths():
     assert np.isclose(got[0], np.log(total))
 
 
+def test_expected_counts_of_long_texts_have_one_start_and_all_moves():
+    rng = np.random.default_rng(17)
+    part = lambda *shape: (lambda a: a / a.sum(axis=-1, keepdims=True))(rng.random(shape))
+    model = hidden_markov.MarkovModel(part(3), part(3, 3), part(3, 4).T)
+    symbols, offsets = rng.integers(0, 4, 1004), np.array([0, 3, 1003, 1004])
+    starts, moves, emits = hidden_markov.expected_counts(model, symbols, offsets)
+    assert np.allclose([starts.sum(), moves.sum()], [3, 1001]) and np.allclose(emits.sum(axis=1), np.bincount(symbols))
+
+
 def test_word_model_scores_odd_rows(spark, odd_docs):
     got = hidden_markov.score_texts(odd_docs, odd_docs.where("doc_id < 10")).collect()
     assert len(got) == odd_docs.count() and all(np.isfinite([r.score, r.base_score]).all() for r in got)
