@@ -18,6 +18,7 @@ import os
 import re
 import string
 from collections.abc import Iterable
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import ahocorasick
@@ -86,18 +87,24 @@ class PieceCodec:
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
-        """Plain BPE: join the neighbours with the best score, leftmost first, to the end."""
-        parts = list(text)
-        while len(parts) > 1:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        """Plain BPE: join the neighbours with the best score, leftmost first, to the end. The
+        pairs wait in a heap, so long texts take little more than linear time."""
+        parts, n, scores = list(text), len(text), self.scores
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        heap = [(-scores[pair], i, pair) for i in range(n - 1) if (pair := text[i : i + 2]) in scores]
+        heapify(heap)
+        while heap:
+            _, i, joined = heappop(heap)
+            right = after[i]
+            if not parts[i] or right >= n or parts[i] + parts[right] != joined:
+                continue  # one of the two has been joined to another since
+            parts[i], parts[right], after[i] = joined, "", after[right]
+            if after[i] < n:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < n and (pair := parts[left] + parts[after[left]]) in scores:
+                    heappush(heap, (-scores[pair], left, pair))
+        return [part for part in parts if part]
 
     def follows(self, left: str, right: str) -> bool:
         """Whether `right` can come straight after `left`; an empty `left` is the start."""

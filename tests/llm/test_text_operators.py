@@ -144,6 +144,16 @@ def test_pieces_equal_the_library(spark, odd_docs):
         assert (r.ids, r.decoded) == (ids, library.decode(ids))
 
 
+def test_long_runs_after_two_spaces_equal_the_library():
+    sentencepiece = pytest.importorskip("sentencepiece")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as f:
+        codec = piece_tokens.PieceCodec(f.read())
+    for text in ("  " + "".join(random.Random(18).choices("abcdeinorst", k=100_000)), " " * 100_000 + "end"):
+        assert np.frombuffer(codec.encode(text), np.int32).tolist() == library.encode(text)
+
+
 def test_packed_ids_come_back():
     rng = random.Random(2)
     for _ in range(200):
