@@ -24,14 +24,11 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def _byte_values() -> np.ndarray:
-    """A fixed random 64-bit value per byte; upper-case letters share the lower-case one."""
-    values = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    return values
-
-
-_VALUES = _byte_values()
+#: A fixed random 64-bit value per byte.
+CASED = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: The same, but upper-case letters share the value of the lower-case ones.
+UNCASED = CASED.copy()
+UNCASED[ord("A") : ord("Z") + 1] = CASED[ord("a") : ord("z") + 1]
 _POWERS: dict[str, np.ndarray] = {}
 
 
@@ -83,9 +80,9 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = UNCASED) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word, the range of words of each row (as offsets), and where words
-    begin and end in the bytes."""
+    begin and end in the bytes. `values` decides whether case counts."""
     hashes, begins, ends = [], [], []
     for at, end in _pieces(data, offsets):
         piece = data[at:end]
@@ -101,7 +98,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
         begin, stop = np.flatnonzero(begin & ~space), np.flatnonzero(stop & ~space) + 1
         up, down = _powers(len(piece) + 1)
         total = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_VALUES[piece] * up[:-1], out=total[1:])
+        np.cumsum(values[piece] * up[:-1], out=total[1:])
         hashes.append(mix((total[stop] - total[begin]) * down[begin]))
         begins.append(begin + at)
         ends.append(stop + at)
