@@ -35,13 +35,14 @@ def nearest_centre(features: Sequence[str | Column], centres: Sequence[Sequence[
     one per set of centres. A row with a missing feature has no nearest centre: both are null."""
     cols = [(F.col(f) if isinstance(f, str) else f).cast("double") for f in features]
     x = F.array(*cols)
-    table = F.lit([[float(v) for v in c] for c in centres])
+    # without a table there are no distances, so incomplete rows end up with nulls
+    table = F.when(complete(cols), F.lit([[float(v) for v in c] for c in centres]))
 
     def sq_dist(c: Column) -> Column:
         return F.aggregate(F.zip_with(c, x, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
 
     d2 = F.transform(table, sq_dist)
-    best = F.when(complete(cols), F.array_min(d2))
+    best = F.array_min(d2)
     return (F.array_position(d2, best) - 1).cast("int"), best
 
 
