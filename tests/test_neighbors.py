@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabml.operators import clustering, neighbors
+from tabml.operators import cells, clustering, neighbors
+from tabml.operators.preprocess import prepare_supervised
+from tabml.plans import markets
+from tabml.sources.tables import current_blocks
 
 
 def brute_force(train, query, k, metric, exclude_self=False):
@@ -45,6 +48,54 @@ def test_knn_join_matches_brute_force(spark, metric):
     assert by_query == brute_force(train, query, 4, metric)
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_search_through_many_cells(spark, monkeypatch, metric):
+    monkeypatch.setattr(cells, "CELL_ROWS", 8)
+    monkeypatch.setattr(neighbors, "QUERY_ROWS", 20)
+    rng = np.random.default_rng(4)
+    # clusters, a coarse grid with ties, and one point that a third of all rows share
+    points = [*rng.normal(0, 1, (150, 2)), *rng.normal(30, 1, (150, 2)), *rng.integers(0, 5, (150, 2)), *[(2.0, 2.0)] * 220, (900.0, 1.0)]
+    rows = [(i, [float(v) for v in p]) for i, p in enumerate(points)]
+    df = spark.createDataFrame(rows_from(rows), "id long, a double, b double").repartition(3)
+    for exclude_self in (True, False):
+        got = {}
+        for r in neighbors.knn_join(df, df, "id", "id", ["a", "b"], 3, metric, exclude_self=exclude_self).orderBy("query_id", "rank").collect():
+            got.setdefault(r.query_id, []).append(r.neighbour_id)
+        assert got == brute_force(rows, rows, 3, metric, exclude_self)
+
+
+def test_far_cells_are_not_visited(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 20)
+    rng = np.random.default_rng(4)
+    x = rng.random((2000, 2))
+    points = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(x)], "id long, x array<double>")
+    fitted = cells.fit_cells(points, 2000)
+    assert len(fitted.blocks) == 100
+    home = fitted.of(x)
+    assert ((x >= fitted.low[home]) & (x <= fitted.high[home])).all()
+    bound = np.full(50, 0.03)
+    near = fitted.near(x[:50], bound, "euclidean")
+    assert np.mean([len(c) for c in near]) < 5
+    within = ((x[:50, None] - x) ** 2).sum(2) <= 0.03**2
+    for visited, others in zip(near, within):
+        assert set(home[others]) <= set(visited)
+
+
+@pytest.mark.parametrize("k", [1, 5])
+def test_distance_outliers(spark, sf001, k):
+    got = markets.knn_distance_outliers(spark, sf001, k).orderBy("place").collect()
+    blocks = current_blocks(spark, sf001)
+    imputer, scaler = prepare_supervised(blocks, markets.HOUSE_FEATURES)
+    rows = blocks.select("block_id", *[scaler.column(j, imputer.column(j)) for j in range(8)]).collect()
+    x = np.array([r[1:] for r in rows], float)
+    d = np.sqrt(((x[:, None] - x) ** 2).sum(2))
+    np.fill_diagonal(d, np.inf)
+    kth = dict(zip([r[0] for r in rows], np.sort(d, 1)[:, k - 1]))
+    assert [r.place for r in got] == list(range(1, len(rows) + 1))
+    assert all(abs(r.kth_distance - kth[r.block_id]) < 1e-6 for r in got)
+    assert [(-r.kth_distance, r.block_id) for r in got] == sorted((-r.kth_distance, r.block_id) for r in got)
+
+
 def test_self_join_excludes_self_and_keeps_tie_order(spark):
     pts = [(i, [float(i % 3), 0.0]) for i in range(12)]
     df = spark.createDataFrame(rows_from(pts), "id long, a double, b double")
