@@ -1,49 +1,48 @@
 """Drop lines that recur across documents, found with a tree of line templates.
 
 The tree has a fixed depth: a line goes to a leaf by its number of words and its first words,
-words with digits all alike. In a leaf, lines that agree in most places share a template;
-places where they differ are variable fields. Rows of numbers agree by nature, so a template
-also needs enough fixed words without digits; other lines recur only if they are equal.
+words with digits all alike. Below a leaf, the rest of the line is cut into five parts, and a
+template has a variable field in place of one of them: lines that are equal elsewhere share it.
+So a line has up to five templates, each known by a hash, and which lines share one depends on
+nothing but the lines. Rows of numbers agree by nature, so a template needs enough fixed words
+without digits; other lines recur only if they are equal.
 
 Short lines recur by chance. They must be equal, and in more documents than their words' shares
 of the corpus explain. A line of one word is never more frequent than its word, so it stays.
 
-Near copies of a document count as one with it: their common lines are no boilerplate. A line
-that recurs beyond such a group stays in the group of lowest id and is dropped from all others,
-so no text leaves the corpus altogether and copies stay copies.
+Near copies of a document count as one with it: their common lines are no boilerplate. A document
+is a near copy if most of its text first occurs in one other document. A line that recurs beyond
+such a group stays in the group of lowest id and is dropped from all others, so copies stay copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.near_duplicates import near_duplicate_groups, word_counts
+from tabml.llm.near_duplicates import word_counts
 from tabml.llm.text import _powers, map_columns, mix, text_buffer, words
-from tabml.session import cut_lineage, ship_package
+from tabml.session import cut_lineage, scratch_path, ship_package
 
 LEADING_WORDS = 4
 MIN_WORDS = 8
-#: Lines of a template differ in one place of so many at most.
-PLACES_PER_FIELD = 5
+#: Parts of a line of which one may vary.
+PARTS = 5
 FIXED_SHARE = 2 / 3
 #: Short lines in no more groups than this are not told from chance.
 CHANCE_GROUPS = 10
-#: Similarity of near copies. Up to a third of a page may be boilerplate that its copy lacks.
-COPY_THRESHOLD = (2, 3)
-#: Leaves with more lines are dealt out over several tasks.
-LEAF_LINES = 5000
+#: Near copies share this much of the text of either; the rest may be edits and boilerplate.
+COPY_SHARE = 0.6
 _DIGIT = np.isin(np.arange(256), np.arange(ord("0"), ord("9") + 1))
 _FIELD = np.uint64(0x9E3779B97F4A7C15)
+OCCURRENCE = "array<struct<number: int, size: int, chance: double, templates: array<long>>>"
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Of every line of several words: its row, its number in the text, its hash, and the range
-    of its words in the arrays that come last: all words' hashes, and whether they have digits."""
+    """Of every line of several words: its row, its number in the text, its hash, its bytes, and the
+    range of its words in the arrays that come last: all words' hashes, and whether they have digits."""
     data, offsets = text_buffer(texts)
     hashes, word_offsets, begins, ends = words(data, offsets)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data], dtype=np.int64)])
@@ -60,100 +59,59 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[:-1], dtype=np.uint64)])
     key = mix((total[stop] - total[start]) * down[start] + (stop - start).astype(np.uint64))
     first_line = np.searchsorted(breaks, offsets[:-1])
-    return row[start], line[start] - first_line[row[start]], key.view(np.int64), start, stop, hashes, digits[ends] > digits[begins]
-
-
-def _distinct_lines(groups: pa.Array, texts: pa.Array, counts: np.ndarray) -> list[pa.Array]:
-    """One entry per distinct line of a batch, with its lowest and highest group. A short line has
-    an entry per group, without words, and the number of places where chance would put it."""
-    row, _, line, start, stop, hashes, digit = _lines(texts)
-    group, short = groups.to_numpy()[row], stop - start < MIN_WORDS
-    order = np.lexsort((group, line))
-    line, group, short, start, stop = (x[order] for x in (line, group, short, start, stop))
-    new = np.ones(len(line), bool)
-    new[1:] = (line[1:] != line[:-1]) | (short[1:] & (group[1:] != group[:-1]))
-    first = np.flatnonzero(new)
-    high = group[np.append(first[1:], len(line))[: len(first)] - 1]
-    line, low, short, start, stop = (x[first] for x in (line, group, short, start, stop))
+    return row[start], line[start] - first_line[row[start]], key, ends[stop - 1] - begins[start], start, stop, hashes, digits[ends] > digits[begins]
+
 
+def _templates(start: np.ndarray, stop: np.ndarray, hashes: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the templates of every line, one per part that may vary, and which of them count."""
+    masked = np.where(digit, _FIELD, hashes)
+    up, down = _powers(len(masked) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(masked * up[:-1], dtype=np.uint64)])
+    plain = np.concatenate([[0], np.cumsum(~digit)])
+    length = (stop - start)[:, None]
+    edges = start[:, None] + np.minimum(LEADING_WORDS + np.arange(PARTS + 1) * (length - LEADING_WORDS) // PARTS, length)
+    left, right = edges[:, :-1], edges[:, 1:]
+    fixed = (total[stop] - total[start])[:, None] - (total[right] - total[left])
+    place = length.astype(np.uint64) * np.uint64(PARTS) + np.arange(PARTS, dtype=np.uint64)
+    enough = (plain[stop] - plain[start])[:, None] - (plain[right] - plain[left]) >= FIXED_SHARE * length
+    return mix(mix(fixed * down[start][:, None]) ^ place), enough & (length >= MIN_WORDS)
+
+
+def _occurrences(texts: pa.Array, counts: np.ndarray) -> list[pa.Array]:
+    """The lines of every text: number, bytes, templates, and for a short line the number of places
+    where chance would put it. The first template is the line itself."""
+    row, number, line, size, start, stop, hashes, digit = _lines(texts)
     total = max(int(counts.sum()), 1)
     shares = np.log(np.maximum(counts[(hashes & np.uint64(len(counts) - 1)).astype(np.int64)], 1) / total)
     shares = np.concatenate([[0.0], np.cumsum(shares)])
     chance = total * np.exp(shares[stop] - shares[start])
-    masked = np.where(digit, _FIELD, hashes)
-    leaf = (stop - start).astype(np.uint64)
-    for i in range(LEADING_WORDS):
-        leaf[~short] = mix(leaf[~short] ^ masked[start[~short] + i])
-    small = (masked >> np.uint64(48)).astype(np.uint16)
-    tokens = [None if s else small[a:b].tobytes() for s, a, b in zip(short, start, stop)]
-    columns = {"leaf": leaf.view(np.int64), "line": line, "words": pa.array(tokens, pa.binary()), "low": low, "high": high, "chance": chance}
-    entries = pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
-    ends = np.full(len(texts) + 1, len(line), np.int32)  # all of them in the first row's list
-    ends[0] = 0
-    return [pa.ListArray.from_arrays(pa.array(ends), entries)]
-
-
-def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add `first_group`, the lowest group of the line's template. The rows (part, leaf, line,
-    words, low, high) come sorted by part and low, so the first line of a template has it, and
-    only these first lines are held."""
-    held, n = None, 0
-    templates, firsts = np.zeros((0, 0), np.uint16), np.zeros(0, np.int64)
-    field = np.uint16(_FIELD >> np.uint64(48))
-    for batch in batches:
-        part, low = batch.column(0).to_numpy(), batch.column(4).to_numpy()
-        first = low.copy()
-        change = part[1:] != part[:-1]
-        alone = np.append(False, change) & np.append(change, False)  # the batch's ends may go on
-        for i in np.flatnonzero(~alone):
-            line = np.frombuffer(batch.column(3)[i].as_py(), np.uint16)
-            if part[i] != held:
-                held, n = part[i], 0
-                templates, firsts = np.zeros((4, len(line)), np.uint16), np.zeros(4, np.int64)
-            plain = line != field
-            if plain.sum() < FIXED_SHARE * len(line):
-                continue
-            same = templates[:n] == line
-            fits = (PLACES_PER_FIELD * (~same).sum(axis=1) <= len(line)) & ((same & plain).sum(axis=1) >= FIXED_SHARE * len(line))
-            if fits.any():
-                first[i] = firsts[fits.argmax()]
-                continue
-            if n == len(templates):
-                templates, firsts = np.concatenate([templates, templates]), np.concatenate([firsts, firsts])
-            templates[n], firsts[n] = line, low[i]
-            n += 1
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first)], [*batch.schema.names, "first_group"])
-
-
-def _template_lines(lines: DataFrame, leaf_lines: int) -> DataFrame:
-    """Lines (leaf, line, words, low, high) that recur, with the lowest group of their template.
-
-    The lines of a large leaf are first dealt out at random, which settles most lines of frequent
-    templates. The others meet by a block of words: with one block more than places may differ,
-    two lines of a template are equal in one of them.
-    """
-
-    def grown(rows: DataFrame) -> DataFrame:
-        rows = rows.select("part", "leaf", "line", "words", "low", "high").repartition("part").sortWithinPartitions("part", "low", "line")
-        return rows.mapInArrow(_earliest, "part long, leaf long, line long, words binary, low long, high long, first_group long")
-
-    recurs = F.col("first_group") != F.col("high")
-    large = cut_lineage(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") > leaf_lines))
-    if large.isEmpty():
-        return grown(lines.withColumn("part", F.col("leaf"))).where(recurs).select("line", "first_group")
-    small = grown(lines.join(large, "leaf", "left_anti").withColumn("part", F.col("leaf")))
-    dealt = lines.join(large, "leaf").withColumn("part", F.expr(f"xxhash64(leaf, pmod(line, ceil(n / {leaf_lines})))"))
-    dealt = cut_lineage(grown(dealt))
-    settled = F.col("first_group") < F.col("low")
-    rest = dealt.where(~settled).withColumn("size", F.expr("octet_length(words) div 2")).withColumn("blocks", F.expr(f"size div {PLACES_PER_FIELD} + 1"))
-    edge = f"({LEADING_WORDS} + (i + {{}}) * (size - {LEADING_WORDS}) div blocks)"
-    block = f"substring(words, int(2 * {edge.format(0)} + 1), int(2 * ({edge.format(1)} - {edge.format(0)})))"
-    rest = rest.withColumn("part", F.expr(f"explode(transform(sequence(0, blocks - 1), i -> xxhash64(leaf, i, {block})))"))
-    found = small.union(dealt.where(settled)).union(grown(rest)).where(recurs)
-    return found.groupBy("line").agg(F.min("first_group").alias("first_group"))
-
-
-def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", leaf_lines: int = LEAF_LINES) -> DataFrame:
+    templates, valid = _templates(start, stop, hashes, digit)
+    templates = np.concatenate([line[:, None], templates], axis=1)
+    valid = np.concatenate([np.ones((len(line), 1), bool), valid], axis=1)
+    ends = np.concatenate([[0], np.cumsum(valid.sum(1))])
+    fields = {
+        "number": pa.array(number.astype(np.int32)),
+        "size": pa.array(size.astype(np.int32)),
+        "chance": pa.array(chance, mask=stop - start >= MIN_WORDS),
+        "templates": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(templates[valid].view(np.int64))),
+    }
+    offsets = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+    return [pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(list(fields.values()), list(fields)))]
+
+
+def _copies(shared: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(doc, group) of near copies: most of the text of doc, and as much of group's, first occurs
+    in group. `shared` has the recurring lines with `first`, the lowest document that has each."""
+    by_first = shared.where("first < doc").groupBy("doc", "first").agg(F.sum("size").alias("shared"))
+    own, other = sizes.select("doc", F.col("total").alias("own")), sizes.select(F.col("doc").alias("first"), F.col("total").alias("other"))
+    near = by_first.join(own, "doc").where(F.col("shared") >= COPY_SHARE * F.col("own")).join(other, "first")
+    near = near.where(F.col("shared") >= COPY_SHARE * F.col("other")).groupBy("doc").agg(F.max_by("first", "shared").alias("group"))
+    near = cut_lineage(near)
+    further = near.select(F.col("doc").alias("group"), F.col("group").alias("further"))
+    return near.join(further, "group", "left").select("doc", F.coalesce("further", "group").alias("group"))
+
+
+def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with recurring lines dropped from `text`, and `n_dropped` beside them.
 
     Null and empty texts stay as they are. Keys are integers; rows of one key count as one
@@ -163,35 +121,29 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     ship_package(spark)
     none = F.lit(-(2**63))
     given = docs.select(F.coalesce(F.col(key).cast("long"), none).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    groups = near_duplicate_groups(given, "doc", "text", threshold=COPY_THRESHOLD).groupBy("doc").agg(F.min("component_id").alias("group"))
-    groups = cut_lineage(groups.where(F.col("group") != F.col("doc")))
     counts = spark.sparkContext.broadcast(word_counts(given))
-
-    entries = "entries array<struct<leaf: long, line: long, words: binary, low: long, high: long, chance: double>>"
-    grouped = given.join(groups, "doc", "left").select(F.coalesce("group", "doc").alias("group"), "text")
-    entries = map_columns(grouped, ["group", "text"], entries, lambda g, t: _distinct_lines(g, t, counts.value), []).selectExpr("inline(entries)")
-    entries = cut_lineage(entries)
-    short = entries.where("words IS NULL").groupBy("line", "low").agg(F.max("chance").alias("chance"))
-    short = short.groupBy("line").agg(F.min("low").alias("first_group"), F.count("*").alias("n"), F.max("chance").alias("chance"))
-    short = short.where(F.col("n") > CHANCE_GROUPS + 2 * F.col("chance")).select("line", "first_group")
-    long = entries.where("words IS NOT NULL").groupBy("line").agg(*[f(c).alias(c) for f, c in ((F.first, "leaf"), (F.first, "words"), (F.min, "low"), (F.max, "high"))])
-    recurring = cut_lineage(_template_lines(cut_lineage(long), leaf_lines).union(short))
-
-    def places(texts: pa.Array) -> list[pa.Array]:
-        row, number, line, *_ = _lines(texts)
-        offsets = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
-        lines = pa.StructArray.from_arrays([pa.array(number.astype(np.int32)), pa.array(line)], ["number", "line"])
-        return [pa.ListArray.from_arrays(pa.array(offsets), lines)]
-
-    lines = map_columns(given, ["text"], "lines array<struct<number: int, line: long>>", places, ["doc", "version"])
-    found = lines.select("doc", "version", F.inline("lines")).join(recurring, "line").join(groups, "doc", "left")
-    found = found.where(F.coalesce("group", "doc") != F.col("first_group"))
-    found = found.groupBy(F.col("doc").alias("found_doc"), F.col("version").alias("found_version")).agg(F.collect_set("number").alias("drop_numbers"))
-    joined = docs.join(found, (F.coalesce(docs[key].cast("long"), none) == F.col("found_doc")) & (F.xxhash64(docs[text]) == F.col("found_version")), "left")
-    drops = F.col("drop_numbers").isNotNull()
+    path = scratch_path(spark, "lines")
+    found = map_columns(given, ["text"], f"lines {OCCURRENCE}", lambda t: _occurrences(t, counts.value), ["doc", "version"])
+    found.select("doc", "version", F.inline("lines")).write.parquet(path)
+    lines = spark.read.parquet(path)
+
+    placed = lines.select("doc", "version", "number", "size", "chance", F.explode("templates").alias("template"))
+    recurring = placed.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("template", "first")
+    placed = cut_lineage(placed.join(recurring, "template"))
+    shared = placed.groupBy("doc", "version", "number", "size").agg(F.min("first").alias("first"))
+    groups = _copies(shared, lines.groupBy("doc").agg(F.sum("size").alias("total")))
+
+    grouped = placed.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    spread = grouped.groupBy("template", "group").agg(F.max("chance").alias("chance"))
+    spread = spread.groupBy("template").agg(F.min("group").alias("first_group"), F.count(F.lit(1)).alias("n"), F.max("chance").alias("expected"))
+    spread = spread.where((F.col("n") > 1) & (F.col("expected").isNull() | (F.col("n") > CHANCE_GROUPS + 2 * F.col("expected"))))
+    drops = grouped.join(spread, "template").where(F.col("group") != F.col("first_group"))
+    drops = drops.groupBy(F.col("doc").alias("found_doc"), F.col("version").alias("found_version")).agg(F.collect_set("number").alias("drop_numbers"))
+    joined = docs.join(drops, (F.coalesce(docs[key].cast("long"), none) == F.col("found_doc")) & (F.xxhash64(docs[text]) == F.col("found_version")), "left")
+    dropped = F.col("drop_numbers").isNotNull()
     kept = F.array_join(F.filter(F.split(docs[text], "\n"), lambda _, i: ~F.array_contains("drop_numbers", i)), "\n")
-    columns = [F.when(drops, kept).otherwise(docs[text]).alias(text) if c == text else docs[c] for c in docs.columns if c != "n_dropped"]
-    return joined.select(*columns, F.when(drops, F.size("drop_numbers")).otherwise(0).alias("n_dropped"))
+    columns = [F.when(dropped, kept).otherwise(docs[text]).alias(text) if c == text else docs[c] for c in docs.columns if c != "n_dropped"]
+    return joined.select(*columns, F.when(dropped, F.size("drop_numbers")).otherwise(0).alias("n_dropped"))
 
 
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -112,14 +112,43 @@ def test_rows_of_numbers_recur_only_if_equal(spark):
     assert _without_lines(spark, texts) == texts[:3] + own[3:]
 
 
-def test_large_leaves_are_dealt_out_without_loss(spark):
+def test_lines_with_one_variable_part_recur(spark):
     own, rng = _random_texts(40, seed=14), random.Random(14)
     word = lambda: "".join(rng.choices("klmnop", k=8))
     tails = [[word() for _ in range(8)] for _ in range(20)]
     lines = [" ".join(["a", "line", "begins", "here", *t]) for t in tails]
     lines += [" ".join(["a", "line", "begins", "here", *t[:i % 8], word(), *t[i % 8 + 1 :]]) for i, t in enumerate(tails)]
     texts = [f"{t}\n{line}" for t, line in zip(own, lines)]
-    assert _without_lines(spark, texts, leaf_lines=6) == _without_lines(spark, texts) == texts[:20] + own[20:]
+    assert _without_lines(spark, texts) == texts[:20] + own[20:]
+
+
+def _plain_templates(line):
+    """What lines of one template have in common, in plain Python."""
+    parts = line.lower().split()
+    masked = ["#" if any(c in "0123456789" for c in w) else w for w in parts]
+    n, out = len(parts), {tuple(parts)}
+    for i in range(5):
+        a, b = 4 + i * (n - 4) // 5, 4 + (i + 1) * (n - 4) // 5
+        fixed = masked[:a] + masked[b:]
+        if n >= 8 and sum(w != "#" for w in fixed) >= 2 / 3 * n:
+            out.add((n, i, *fixed))
+    return out
+
+
+def test_recurring_lines_equal_a_plain_search(spark):
+    own, rng = _random_texts(60, seed=21, words=200), random.Random(21)
+    # few different beginnings, words and lengths, so that leaves are crowded and lines nearly agree
+    line = lambda: " ".join([rng.choice("ab"), "x", "y", "z", *rng.choices(["p", "q", "7", "88", "R"], [9, 1, 1, 1, 1], k=rng.choice([4, 5, 9, 14]))])
+    texts = ["\n".join([t, *[line() for _ in range(rng.randint(1, 5))]]) for t in own]
+    seen, want = {}, []
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        want.append("\n".join(x for x in lines if all(seen.get(t, i) == i for t in _plain_templates(x))))
+        for x in lines:
+            for t in _plain_templates(x):
+                seen.setdefault(t, i)
+    assert sum(map(len, want)) < sum(map(len, texts)) - 500
+    assert _without_lines(spark, texts) == want
 
 
 def test_benchmark_items_are_found_by_containment(spark):
