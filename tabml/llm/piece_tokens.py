@@ -39,9 +39,11 @@ _REMEMBERED_PAIRS = 500_000
 def _run_pattern(pieces: Iterable[str]) -> re.Pattern:
     """Runs between which no entry reaches: spaces and what follows them, line breaks, and
     marks after a word if no entry holds them after a letter."""
-    joined = {right for piece in pieces for left, right in pairwise(piece) if left.isalpha()}
-    marks = re.escape("".join(sorted(set(string.punctuation) - joined)))
-    word = f"{SPACE}*[^\\W\\d_]++(?=[{marks}])|" if marks else ""
+    pairs = {pair for piece in pieces for pair in pairwise(piece)}
+    marks = set(string.punctuation) - {right for left, right in pairs if left.isalpha()}
+    # signs such as ² count as word characters too, and an entry may hold one with a mark
+    signs = {left for left, right in pairs if right in marks and re.match(r"[^\W\d_]", left)}
+    word = f"{SPACE}*[^\\W\\d_{''.join(sorted(signs))}]++(?=[{re.escape(''.join(sorted(marks)))}])|" if marks else ""
     return re.compile(f"{word}{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 

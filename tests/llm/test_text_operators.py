@@ -3,6 +3,7 @@ here are made up for the tests."""
 
 import os
 import random
+import string
 import re
 
 import numpy as np
@@ -183,6 +184,18 @@ def test_long_runs_after_two_spaces_equal_the_library():
         assert np.frombuffer(codec.encode(text), np.int32).tolist() == library.encode(text)
 
 
+def test_signs_and_marks_equal_the_library():
+    sentencepiece = pytest.importorskip("sentencepiece")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    with open(path, "rb") as f:
+        codec = piece_tokens.PieceCodec(f.read())
+    rng = random.Random(19)
+    parts = [*"²³¹½¼①Ⅷªº٣ ab\u00e9m_", *string.punctuation, "20 m². The", "m²)", " x"]
+    for text in ["20 m². The", *("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(40_000))]:
+        assert np.frombuffer(codec.encode(text), np.int32).tolist() == library.encode(text), text
+
+
 def test_packed_ids_come_back():
     rng = random.Random(2)
     for _ in range(200):
