@@ -1,10 +1,10 @@
 """Drop lines that recur across documents, found with a tree of line templates.
 
 The tree has a fixed depth: a line goes to a leaf by its number of words and its first words,
-words with digits all alike. Below a leaf, the rest of the line is cut into five parts, and a
+words with digits all alike. Below a leaf, the rest of the line is cut into three parts, and a
 template has a variable field in place of one of them: lines that are equal elsewhere share it.
-So a line has up to five templates, each known by a hash, and which lines share one depends on
-nothing but the lines. Rows of numbers agree by nature, so a template needs enough fixed words
+So a line has up to three templates, each known by a hash, and which lines share one depends on
+nothing but the lines. Most lines are alone in their leaf and go no further. Rows of numbers agree by nature, so a template needs enough fixed words
 without digits; other lines recur only if they are equal.
 
 Short lines recur by chance. They must be equal, and in more documents than their words' shares
@@ -22,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.near_duplicates import word_counts
+from tabml.llm.near_duplicates import _written, word_counts
 from tabml.llm.text import _powers, map_columns, mix, text_buffer, words
-from tabml.session import cut_lineage, scratch_path, ship_package
+from tabml.session import ship_package
 
 LEADING_WORDS = 4
 MIN_WORDS = 8
 #: Parts of a line of which one may vary.
-PARTS = 5
+PARTS = 3
 FIXED_SHARE = 2 / 3
 #: Short lines in no more groups than this are not told from chance.
 CHANCE_GROUPS = 10
@@ -37,7 +37,7 @@ CHANCE_GROUPS = 10
 COPY_SHARE = 0.6
 _DIGIT = np.isin(np.arange(256), np.arange(ord("0"), ord("9") + 1))
 _FIELD = np.uint64(0x9E3779B97F4A7C15)
-OCCURRENCE = "array<struct<number: int, size: int, chance: double, templates: array<long>>>"
+OCCURRENCE = "array<struct<place: long, leaf: long, chance: double, templates: array<long>>>"
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -62,8 +62,9 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return row[start], line[start] - first_line[row[start]], key, ends[stop - 1] - begins[start], start, stop, hashes, digits[ends] > digits[begins]
 
 
-def _templates(start: np.ndarray, stop: np.ndarray, hashes: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the templates of every line, one per part that may vary, and which of them count."""
+def _templates(start: np.ndarray, stop: np.ndarray, hashes: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The leaf of every line, the hashes of its templates, one per part that may vary, and which
+    of them count."""
     masked = np.where(digit, _FIELD, hashes)
     up, down = _powers(len(masked) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(masked * up[:-1], dtype=np.uint64)])
@@ -74,24 +75,27 @@ def _templates(start: np.ndarray, stop: np.ndarray, hashes: np.ndarray, digit: n
     fixed = (total[stop] - total[start])[:, None] - (total[right] - total[left])
     place = length.astype(np.uint64) * np.uint64(PARTS) + np.arange(PARTS, dtype=np.uint64)
     enough = (plain[stop] - plain[start])[:, None] - (plain[right] - plain[left]) >= FIXED_SHARE * length
-    return mix(mix(fixed * down[start][:, None]) ^ place), enough & (length >= MIN_WORDS)
+    first = edges[:, 0]
+    leaf = mix(mix((total[first] - total[start]) * down[start]) ^ length[:, 0].astype(np.uint64))
+    return leaf, mix(mix(fixed * down[start][:, None]) ^ place), enough & (length >= MIN_WORDS)
 
 
 def _occurrences(texts: pa.Array, counts: np.ndarray) -> list[pa.Array]:
-    """The lines of every text: number, bytes, templates, and for a short line the number of places
-    where chance would put it. The first template is the line itself."""
+    """The lines of every text: place (its number in the high and its bytes in the low 32 bits),
+    leaf, templates, and for a short line the number of places where chance would put it. The first
+    template is the line itself."""
     row, number, line, size, start, stop, hashes, digit = _lines(texts)
     total = max(int(counts.sum()), 1)
     shares = np.log(np.maximum(counts[(hashes & np.uint64(len(counts) - 1)).astype(np.int64)], 1) / total)
     shares = np.concatenate([[0.0], np.cumsum(shares)])
     chance = total * np.exp(shares[stop] - shares[start])
-    templates, valid = _templates(start, stop, hashes, digit)
+    leaf, templates, valid = _templates(start, stop, hashes, digit)
     templates = np.concatenate([line[:, None], templates], axis=1)
     valid = np.concatenate([np.ones((len(line), 1), bool), valid], axis=1)
     ends = np.concatenate([[0], np.cumsum(valid.sum(1))])
     fields = {
-        "number": pa.array(number.astype(np.int32)),
-        "size": pa.array(size.astype(np.int32)),
+        "place": pa.array((number << 32) + size),
+        "leaf": pa.array(np.where(stop - start >= MIN_WORDS, leaf, line).view(np.int64)),
         "chance": pa.array(chance, mask=stop - start >= MIN_WORDS),
         "templates": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(templates[valid].view(np.int64))),
     }
@@ -106,7 +110,7 @@ def _copies(shared: DataFrame, sizes: DataFrame) -> DataFrame:
     own, other = sizes.select("doc", F.col("total").alias("own")), sizes.select(F.col("doc").alias("first"), F.col("total").alias("other"))
     near = by_first.join(own, "doc").where(F.col("shared") >= COPY_SHARE * F.col("own")).join(other, "first")
     near = near.where(F.col("shared") >= COPY_SHARE * F.col("other")).groupBy("doc").agg(F.max_by("first", "shared").alias("group"))
-    near = cut_lineage(near)
+    near = _written(near)
     further = near.select(F.col("doc").alias("group"), F.col("group").alias("further"))
     return near.join(further, "group", "left").select("doc", F.coalesce("further", "group").alias("group"))
 
@@ -122,23 +126,25 @@ def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text
     none = F.lit(-(2**63))
     given = docs.select(F.coalesce(F.col(key).cast("long"), none).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     counts = spark.sparkContext.broadcast(word_counts(given))
-    path = scratch_path(spark, "lines")
     found = map_columns(given, ["text"], f"lines {OCCURRENCE}", lambda t: _occurrences(t, counts.value), ["doc", "version"])
-    found.select("doc", "version", F.inline("lines")).write.parquet(path)
-    lines = spark.read.parquet(path)
-
-    placed = lines.select("doc", "version", "number", "size", "chance", F.explode("templates").alias("template"))
-    recurring = placed.groupBy("template").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("template", "first")
-    placed = cut_lineage(placed.join(recurring, "template"))
-    shared = placed.groupBy("doc", "version", "number", "size").agg(F.min("first").alias("first"))
-    groups = _copies(shared, lines.groupBy("doc").agg(F.sum("size").alias("total")))
-
-    grouped = placed.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
-    spread = grouped.groupBy("template", "group").agg(F.max("chance").alias("chance"))
-    spread = spread.groupBy("template").agg(F.min("group").alias("first_group"), F.count(F.lit(1)).alias("n"), F.max("chance").alias("expected"))
-    spread = spread.where((F.col("n") > 1) & (F.col("expected").isNull() | (F.col("n") > CHANCE_GROUPS + 2 * F.col("expected"))))
+    # tables, not checkpoints: Spark knows their sizes and broadcasts the small ones only
+    lines = _written(found.select("doc", "version", F.inline("lines")))
+    in_several = [F.min("doc").alias("first"), F.max("doc").alias("last")]
+    shared_leaves = _written(lines.groupBy("leaf").agg(*in_several).where("first < last").select("leaf"))
+    placed = lines.join(shared_leaves, "leaf", "left_semi").select("doc", "version", "place", F.explode("templates").alias("template"))
+    recurring = placed.groupBy("template").agg(*in_several).where("first < last").select("template", "first")
+    placed = _written(placed.join(recurring, "template"))
+    size = F.expr("place & 4294967295")
+    shared = placed.groupBy("doc", "version", "place").agg(F.min("first").alias("first")).withColumn("size", size)
+    groups = _copies(shared, lines.groupBy("doc").agg(F.sum(size).alias("total")))
+
+    grouped = placed.join(groups, "doc", "left").select("version", "doc", "place", "template", F.coalesce("group", "doc").alias("group"))
+    spread = grouped.groupBy("template", "group").agg(F.lit(1)).groupBy("template").agg(F.min("group").alias("first_group"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    short = lines.where("chance is not null").groupBy(F.col("leaf").alias("template")).agg(F.max("chance").alias("chance"))
+    spread = spread.join(short, "template", "left").where(F.col("chance").isNull() | (F.col("n") > CHANCE_GROUPS + 2 * F.col("chance")))
     drops = grouped.join(spread, "template").where(F.col("group") != F.col("first_group"))
-    drops = drops.groupBy(F.col("doc").alias("found_doc"), F.col("version").alias("found_version")).agg(F.collect_set("number").alias("drop_numbers"))
+    number = F.shiftright("place", 32).cast("int")
+    drops = _written(drops.groupBy(F.col("doc").alias("found_doc"), F.col("version").alias("found_version")).agg(F.collect_set(number).alias("drop_numbers")))
     joined = docs.join(drops, (F.coalesce(docs[key].cast("long"), none) == F.col("found_doc")) & (F.xxhash64(docs[text]) == F.col("found_version")), "left")
     dropped = F.col("drop_numbers").isNotNull()
     kept = F.array_join(F.filter(F.split(docs[text], "\n"), lambda _, i: ~F.array_contains("drop_numbers", i)), "\n")

@@ -128,8 +128,8 @@ def _plain_templates(line):
     parts = line.lower().split()
     masked = ["#" if any(c in "0123456789" for c in w) else w for w in parts]
     n, out = len(parts), {tuple(parts)}
-    for i in range(5):
-        a, b = 4 + i * (n - 4) // 5, 4 + (i + 1) * (n - 4) // 5
+    for i in range(3):
+        a, b = 4 + i * (n - 4) // 3, 4 + (i + 1) * (n - 4) // 3
         fixed = masked[:a] + masked[b:]
         if n >= 8 and sum(w != "#" for w in fixed) >= 2 / 3 * n:
             out.add((n, i, *fixed))
