@@ -158,12 +158,13 @@ def map_columns(
     new = T.StructType.fromDDL(outputs)
     carry = [c for c in carry if c not in new.names]
     schema = T.StructType([df.schema[c] for c in carry] + new.fields)
-    given = df.select(*[df[c].alias(f"carry_{i}") for i, c in enumerate(carry)], *[df[c].alias(f"input_{i}") for i, c in enumerate(inputs)])
-    n = len(carry)
+    sent = list(dict.fromkeys([*carry, *inputs]))  # a column that is both crosses to Python once
+    given = df.select(*[df[c].alias(f"column_{i}") for i, c in enumerate(sent)])
+    n, read = len(carry), [sent.index(c) for c in inputs]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             columns = batch.columns
-            yield pa.RecordBatch.from_arrays(columns[:n] + compute(*columns[n:]), schema.names)
+            yield pa.RecordBatch.from_arrays(columns[:n] + compute(*[columns[i] for i in read]), schema.names)
 
     return given.mapInArrow(run, schema)

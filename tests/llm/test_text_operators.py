@@ -237,6 +237,8 @@ def test_texts_unlike_any_language_go_and_unlabelled_corpora_stay(spark):
     kept = lambda df: sorted(r.doc_id for r in corpus_pipeline.keep_language(spark, df, "").collect())
     assert kept(docs) == [*range(40), 50]
     assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == [*range(40), 50, 51]
+    clashing = docs.withColumn("score", F.lit("mine")).withColumn("lang_pred", F.lit("x")).withColumn("floor", F.lit(9))
+    assert {(r.score, r.lang_pred, r.floor) for r in corpus_pipeline.keep_language(spark, clashing, "").collect()} == {("mine", "x", 9)}
 
 
 def test_quality_separates_labelled_classes(spark):
