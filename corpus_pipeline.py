@@ -30,12 +30,12 @@ def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     languages = fit_language_vectors(docs)
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    # the documents' own columns stay apart, so that none can clash with the new ones
-    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text", "lang")
-    marked = predict_language(whole, languages).withColumn("size_class", F.floor(F.log2(F.length("text") + 1)))
-    floors = marked.where("lang_pred = lang").groupBy("size_class").agg((F.percentile_approx("score", 0.01) / 2).alias("floor"))
+    own = {c: f"own_{i}" for i, c in enumerate(docs.columns)}  # so that none can clash with the new columns
+    marked = predict_language(docs.select(*[F.col(c).alias(name) for c, name in own.items()]), languages, own["text"])
+    marked = marked.withColumn("size_class", F.floor(F.log2(F.length(own["text"]) + 1)))
+    floors = marked.where(F.col("lang_pred") == F.col(own["lang"])).groupBy("size_class").agg((F.percentile_approx("score", 0.01) / 2).alias("floor"))
     marked = marked.where(F.col("lang_pred") != UNDETERMINED).join(F.broadcast(floors), "size_class", "left")
-    return marked.where(F.col("score") >= F.coalesce("floor", F.lit(0))).select("doc.*")
+    return marked.where(F.col("score") >= F.coalesce("floor", F.lit(0))).select(*[F.col(name).alias(c) for c, name in own.items()])
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

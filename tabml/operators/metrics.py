@@ -140,6 +140,18 @@ def roc_auc(df: DataFrame, score: Column | str, label: Column | str, group_cols:
     return agg.select(*group_cols, "n_pos", "n_neg", auc.alias("auc"))
 
 
+def roc_auc_ordinal(df: DataFrame, score: str, label: str, key: str) -> float:
+    """Area under the ROC curve if equal scores are ranked one after another by key instead of
+    sharing a rank. It depends on the order of ties, so it serves comparisons with programs that
+    rank so. Positive means label == 1; 0 when a class is absent."""
+    rows = df.select(F.col(score).cast("double").alias("score"), F.col(key).alias("key"), F.coalesce(F.col(label) == 1, F.lit(False)).alias("positive"))
+    bucketed, bucket = _bucketed(rows)
+    ranked = prefix_sums(bucketed, ["score", "key"], bucket, {"rank": F.lit(1)}, inclusive=True)
+    row = ranked.agg(F.sum(F.when(F.col("positive"), F.col("rank"))).alias("ranks"), F.count_if("positive").alias("pos"), F.count_if(~F.col("positive")).alias("neg")).first()
+    pos, neg = row["pos"], row["neg"]
+    return (row["ranks"] - pos * (pos + 1) / 2) / (pos * neg) if pos and neg else 0.0
+
+
 def roc_curve(df: DataFrame, score: Column | str, label: Column | str) -> DataFrame:
     """tp, fp, tpr, fpr at each distinct score threshold (positive when score >= threshold),
     plus the +infinity threshold where nothing is positive."""
