@@ -16,6 +16,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -116,6 +117,10 @@ def _sheets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
+#: What reading a file that broke off or is no workbook can raise.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, IndexError, ValueError, EOFError, AttributeError, NotImplementedError)
+
+
 def decode_workbook(content: bytes) -> list[tuple]:
     """(sheet_index, sheet_name, row_num, col_num, cell_type, number_format, cell_value)
     for every non-empty cell; types follow the file: n, s, b, e, str (inline text is s)."""
@@ -155,32 +160,35 @@ def decode_workbook(content: bytes) -> list[tuple]:
         return out
 
 
-def read_xlsx_cells(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
-    """Every non-empty cell of every workbook under `folder`, one row per cell.
+def workbook_files(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """(path, content) of every workbook file under `folder`."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
+    return files.select("path", "content")
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Every non-empty cell of the workbooks in (path, content), one row per cell.
 
-    workbook_id is a 64-bit hash of the file path, stable across runs."""
-    ship_package(spark)
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", F.xxhash64("path").alias("workbook_id"), "content")
-    )
+    workbook_id is a 64-bit hash of the path, stable across runs. A file that cannot be read, or
+    has no cells, gives one row with only path, workbook_id and `problem`.
+    """
+    ship_package(files.sparkSession)
 
     def decode(batches):
         for pdf in batches:
             rows = []
             for path, wid, content in zip(pdf["path"], pdf["workbook_id"], pdf["content"]):
-                for si, name, r, c, t, fmt, value in decode_workbook(bytes(content)):
-                    cell_id = (si << 41) | (r << 15) | c
-                    rows.append((path, int(wid), cell_id, name, r, c, t, fmt, value))
-            yield pd.DataFrame(
-                rows,
-                columns=[
-                    "path", "workbook_id", "cell_id", "sheet_name", "row_num", "col_num",
-                    "cell_type", "number_format", "cell_value",
-                ],
-            )
-
-    return files.mapInPandas(decode, CELL_SCHEMA)
+                problem, cells = None, []
+                try:
+                    cells = decode_workbook(bytes(content or b""))
+                except UNREADABLE as err:
+                    problem = f"unreadable: {type(err).__name__}"
+                if not cells:
+                    rows.append((path, int(wid), *[None] * 7, problem or "no_cells"))
+                for si, name, r, c, t, fmt, value in cells:
+                    rows.append((path, int(wid), (si << 41) | (r << 15) | c, name, r, c, t, fmt, value, None))
+            names = ["path", "workbook_id", "cell_id", "sheet_name", "row_num", "col_num", "cell_type", "number_format", "cell_value", "problem"]
+            out = pd.DataFrame(rows, columns=names)
+            yield out.astype({"cell_id": "Int64", "row_num": "Int64", "col_num": "Int64"})
+
+    return files.select("path", F.xxhash64("path").alias("workbook_id"), "content").mapInPandas(decode, f"{CELL_SCHEMA}, problem string")
