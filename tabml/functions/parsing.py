@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 # padding, no hex, no type suffixes.
 FLOAT_PATTERN = r"^[+-]?(([0-9]+\.?[0-9]*)|(\.[0-9]+))([eE][+-]?[0-9]+)?$|^[+-]?(?i:nan|inf|infinity)$"
 
-# A comma that is followed by an even number of double quotes lies outside quotes.
-_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the cell behind it: text without quotes or commas, and quoted parts. A quote that is
+# never closed reaches to the end. Nothing is read twice, so long lines take linear time.
+_CSV_CELL = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -49,10 +50,11 @@ def parse_double(text: Column | str, trim: bool = True) -> Column:
 
 def unquote_cell(cell: Column) -> Column:
     """Remove enclosing double quotes; a doubled quote inside them is one quote."""
-    inner = F.regexp_extract(cell, r'^"(.*)"$', 1)
-    return F.when(cell.rlike(r'(?s)^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(cell)
+    inner = F.substring(cell, F.lit(2), F.length(cell) - 2)
+    return F.when(cell.rlike(r'(?s)^".*"\z'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
 def split_csv_line(line: Column | str) -> Column:
     """Cells of one CSV line: split on commas outside double quotes, then unquote each cell."""
-    return F.transform(F.split(_col(line), _CSV_SEPARATOR, -1), unquote_cell)
+    cells = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_CSV_CELL), F.lit(1))
+    return F.transform(cells, unquote_cell)

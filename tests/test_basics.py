@@ -39,6 +39,18 @@ def test_split_csv_line(spark):
     assert got == [["a", "b,c", "d"], ['say "hi"', "", "x"], ["  pad ", " x"]]
 
 
+def test_split_csv_line_with_open_quotes_and_empty_cells(spark):
+    df = spark.createDataFrame([('a,b,"c,d',), ("",), (",",), ('x"y,z"w,"",',), ('"',), ("\"a\nb\",c",), (None,)], "t string")
+    got = [r[0] for r in df.select(split_csv_line("t")).collect()]
+    assert got == [["a", "b", '"c,d'], [""], ["", ""], ['x"y,z"w', "", ""], ['"'], ["a\nb", "c"], None]
+
+
+def test_split_csv_line_with_many_quotes(spark):
+    line = ",".join(['"a,b"'] * 50_000)
+    cells = spark.createDataFrame([(line,)], "t string").select(split_csv_line("t").alias("c"))
+    assert cells.where("size(c) = 50000 AND c[49999] = 'a,b'").count() == 1
+
+
 def test_medians_even_odd_missing(spark):
     nan = float("nan")
     df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, nan), (4.0, None), (nan, None)], "a double, b double")
