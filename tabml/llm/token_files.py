@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -112,6 +113,12 @@ class WordTokenizer:
         return b"".join(found)
 
 
+@lru_cache(1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """Kept by a worker process for its next tasks, so they know the words of the earlier ones."""
+    return WordTokenizer(path)
+
+
 _BLOCK_SCHEMA = "part int, block int, n_ids long, doc_ids array<long>, doc_offsets array<long>, words binary"
 
 
@@ -128,7 +135,7 @@ def write_token_files(df: DataFrame, tokenizer_path: str, path: str, end_id: int
     end = np.uint32(end_id).tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(SparkFiles.get(name))
+        tokenizer = _tokenizer(SparkFiles.get(name))
         part, number = TaskContext.get().partitionId(), 0
         keys: list[int | None] = []
         texts: list[bytes] = []
