@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.llm.text import map_columns, small_batches, text_buffer, words
-from tabml.session import cut_lineage, ship_package
+from tabml.llm.text import binary_column, map_columns, small_batches, text_buffer, words
+from tabml.session import cut_lineage, scratch_path, ship_package
 
 STATES = 8
 FREQUENT_WORDS = 4096
@@ -157,25 +157,42 @@ def expected_counts(model: MarkovModel, symbols: np.ndarray, offsets: np.ndarray
     return states[: len(begins)].sum(axis=0), moves * model.moves, emits
 
 
+def _written_symbols(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The symbols of all texts, written once for all rounds of training: one row for each batch of
+    texts, with the range of each text."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            symbols, offsets, *_ = _sequences(shared.value, batch.column(0))
+            yield pa.RecordBatch.from_arrays([binary_column([symbols.astype(np.int16)]), binary_column([offsets.astype(np.int64)])], ["symbols", "offsets"])
+
+    path = scratch_path(texts.sparkSession, "word-symbols")
+    texts.mapInArrow(pack, "symbols binary, offsets binary").write.option("compression", "zstd").parquet(path)
+    return texts.sparkSession.read.parquet(path)
+
+
 def fit_markov(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> MarkovModel:
     """Baum-Welch over all texts (column `text`), from a fixed random start."""
     spark = texts.sparkSession
+    sequences = _written_symbols(texts, vocabulary) if vocabulary.texts else None
     n, random = vocabulary.n_symbols, np.random.default_rng(7)
     model = MarkovModel(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.02 / (STATES - 1)) + np.eye(STATES) * (0.98 - 0.02 / (STATES - 1)), np.full((n, STATES), 1 / n))
     model = MarkovModel(model.start, model.moves, (lambda e: e / e.sum(axis=0))(random.gamma(2.0, size=(n, STATES))))
     size = STATES + STATES * STATES + n * STATES
     for _ in range(rounds if vocabulary.texts else 0):
-        shared = spark.sparkContext.broadcast((model, vocabulary))
+        shared = spark.sparkContext.broadcast(model)
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             total = np.zeros(size)
-            for batch in small_batches(batches):
-                symbols, offsets, *_ = _sequences(shared.value[1], batch.column(0))
-                total += np.concatenate([c.ravel() for c in expected_counts(shared.value[0], symbols, offsets)])
+            for batch in batches:
+                for symbols, offsets in zip(batch.column(0), batch.column(1)):
+                    symbols, offsets = np.frombuffer(symbols.as_py(), np.int16), np.frombuffer(offsets.as_py(), np.int64)
+                    total += np.concatenate([c.ravel() for c in expected_counts(shared.value, symbols, offsets)])
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["at", "x"])
 
-        sums = texts.mapInArrow(count, "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toArrow()
+        sums = sequences.mapInArrow(count, "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toArrow()
         total = np.zeros(size)
         total[sums["at"].to_numpy()] = sums["x"].to_numpy()
         start, moves, emits = total[:STATES], total[STATES : STATES + STATES**2].reshape(STATES, STATES), total[STATES + STATES**2 :].reshape(n, STATES)
