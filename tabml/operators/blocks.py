@@ -54,9 +54,10 @@ def pack_blocks(
     group: Column | None = None,
     block_bytes: int = BLOCK_BYTES,
     key: Column | None = None,
+    positions: Column | None = None,
 ) -> RDD:
     """Cached RDD of dicts with x (rows x d), and y, g (an integer group per row, such as
-    a fold id) and k (a 64-bit row key) when given. The caller supplies any intercept
+    a fold id), k (a 64-bit row key) and c (equally many integers per row) when given. The caller supplies any intercept
     column in `design`."""
     ship_package(df.sparkSession)
     cols = [F.array(*[c.cast("double") for c in design]).alias("x")]
@@ -66,13 +67,15 @@ def pack_blocks(
         cols.append(group.cast("int").alias("g"))
     if key is not None:
         cols.append(key.cast("long").alias("k"))
+    if positions is not None:
+        cols.append(positions.cast("array<int>").alias("c"))
     base = df.select(*cols)
     n_rows = base.count()
     parts = block_count(n_rows, len(design) + 2, base.rdd.getNumPartitions(), block_bytes)
     if parts < base.rdd.getNumPartitions():
         base = base.coalesce(parts)
     block_rows = max(1, block_bytes // (8 * (len(design) + 2)))
-    with_label, with_group, with_key = label is not None, group is not None, key is not None
+    with_label, with_group, with_key, with_positions = (c is not None for c in (label, group, key, positions))
 
     def arrays_of(pdf: pd.DataFrame) -> dict[str, np.ndarray]:
         arrays = {"x": np.vstack(pdf["x"].to_numpy())}
@@ -82,6 +85,8 @@ def pack_blocks(
             arrays["g"] = pdf["g"].to_numpy(dtype=np.int32)
         if with_key:
             arrays["k"] = pdf["k"].to_numpy(dtype=np.int64)
+        if with_positions:
+            arrays["c"] = np.vstack(pdf["c"].to_numpy())
         return arrays
 
     def joined(parts: list[dict[str, np.ndarray]]) -> pd.DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -91,7 +92,28 @@ def rejected_versions(models: DataFrame, name: str) -> DataFrame:
     )
 
 
-def save_model(spark: SparkSession, store_path: str, name: str, model: FittedModel, after_version: int = 0) -> int:
+def new_model_id() -> int:
+    return uuid.uuid4().int >> 65
+
+
+def save_wide_model(spark: SparkSession, store_path: str, name: str, model: FittedModel, weights: DataFrame) -> int:
+    """Store a logistic model whose categories have a weight for each value (column_name, value,
+    weight). The weights are written first, in a folder of their own beside the store, so a model
+    that can be seen is whole. Its kind keeps jobs that score by numbers alone from choosing it."""
+    model_id = new_model_id()
+    weights.write.parquet(f"{store_path}_weights/{model_id}")
+    return save_model(spark, store_path, name, replace(model, kind="logistic_wide"), model_id=model_id)
+
+
+def load_wide_model(spark: SparkSession, store_path: str, model_id: int) -> tuple[FittedModel, DataFrame]:
+    """A model stored by `save_wide_model` and its table of weights."""
+    row = read_store(spark, store_path).where(F.col("model_id") == model_id).first()
+    if row is None or row["model_kind"] != "logistic_wide":
+        raise LookupError(f"no stored wide model {model_id}")
+    return as_model(row), spark.read.parquet(f"{store_path}_weights/{model_id}")
+
+
+def save_model(spark: SparkSession, store_path: str, name: str, model: FittedModel, after_version: int = 0, model_id: int | None = None) -> int:
     """Append a model as the next version of its name, above `after_version`; returns the new
     model_id. Ids are random, so jobs that store models at the same time do not share one.
 
@@ -108,7 +130,7 @@ def save_model(spark: SparkSession, store_path: str, name: str, model: FittedMod
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         version = after_version + 1
-    model_id = uuid.uuid4().int >> 65
+    model_id = new_model_id() if model_id is None else model_id
     row = (
         model_id,
         name,
