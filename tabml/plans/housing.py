@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,7 @@ from tabml.operators.preprocess import MedianImputer, StandardScaler
 from tabml.operators.split import seeded_sample
 from tabml.operators.stats import approx_medians
 from tabml.session import cut_lineage, output_path
+from tabml.sources.keyed_table import merge_rows
 from tabml.sources.tables import current_blocks, read_table
 
 PROFILE_FEATURES = (
@@ -253,61 +253,23 @@ def _normalised_deliveries(df: DataFrame) -> DataFrame:
     )
 
 
-def _commits(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    """(sequence, version folder) of every commit, oldest first."""
-    try:
-        rows = spark.read.text(f"{table}/_commits").collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-    out = []
-    for r in rows:
-        seq, version = r["value"].split()
-        out.append((int(seq), version))
-    return sorted(out)
-
-
-def _committed_version(spark: SparkSession, table: str) -> tuple[int, str | None]:
-    """(sequence, folder) of the latest commit, or (0, None) for a new table."""
-    commits = _commits(spark, table)
-    return commits[-1] if commits else (0, None)
-
-
-def merge_block_deliveries(spark: SparkSession, deliveries: DataFrame, table: str) -> DataFrame:
-    """Merge deliveries into a persistent current-state table and return that table.
-
-    The table keeps one row per (block_id, ingested_at) ever delivered (its delivery log);
-    the current row of a block is its latest delivery and `versions` counts its distinct
-    delivery times. A merge writes a new version folder and then commits it by writing
-    its name to `_commits`; a stop before the commit leaves the previous version current,
-    so a rerun neither loses nor duplicates rows. Commits are appended as new files, never
-    overwritten, so no moment exists without a committed version. Merging the same
+def merge_block_deliveries(deliveries: DataFrame, table: str) -> DataFrame:
+    """Merge deliveries into a persistent table and return the current row of every block.
+
+    The table keeps one row per (block_id, ingested_at) ever delivered. A block's current row is
+    its latest delivery, and `versions` counts its distinct delivery times. Merging the same
     deliveries again, or in any split into batches, gives the same table.
     """
-    incoming = _normalised_deliveries(deliveries)
-    seq, previous = _committed_version(spark, table)
-    log = incoming
-    if previous is not None:
-        log = spark.read.parquet(f"{table}/{previous}").select(*UPSERT_COLUMNS).unionByName(incoming)
     others = [c for c in UPSERT_COLUMNS if c not in ("block_id", "ingested_at")]
-    merged = log.groupBy("block_id", "ingested_at").agg(*[F.any_value(c).alias(c) for c in others])
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    merged.select(*UPSERT_COLUMNS).write.mode("overwrite").parquet(f"{table}/{version}")
-    commit = f"{seq + 1:012d} {version}"
-    spark.createDataFrame([(commit,)], "value string").coalesce(1).write.mode("append").text(f"{table}/_commits")
-    return current_view(spark, table)
-
-
-def current_view(spark: SparkSession, table: str) -> DataFrame:
-    """The current row of every block from the committed delivery log, with versions."""
-    _, version = _committed_version(spark, table)
-    rows = spark.read.parquet(f"{table}/{version}")
-    others = [c for c in UPSERT_COLUMNS if c != "block_id"]
-    latest = rows.groupBy("block_id").agg(
-        F.max_by(F.struct(*others), F.col("ingested_at")).alias("r"), F.count("*").cast("int").alias("versions")
+
+    def once_per_delivery(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("block_id", "ingested_at").agg(*[F.any_value(c).alias(c) for c in others]).select(*UPSERT_COLUMNS)
+
+    log = merge_rows(table, _normalised_deliveries(deliveries), "block_id", once_per_delivery)
+    latest = log.groupBy("block_id").agg(
+        F.max_by(F.struct(*UPSERT_COLUMNS[1:]), F.col("ingested_at")).alias("r"), F.count("*").cast("int").alias("versions")
     )
-    return latest.select("block_id", *[F.col(f"r.{c}").alias(c) for c in others], "versions")
+    return latest.select("block_id", *[F.col(f"r.{c}").alias(c) for c in UPSERT_COLUMNS[1:]], "versions")
 
 
 def housing_blocks_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +278,7 @@ def housing_blocks_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = read_table(spark, data_dir, "housing_blocks")
     # one current-state table per delivery source, so two sources never mix
     source = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return merge_block_deliveries(spark, deliveries, output_path(spark, f"housing_blocks_current-{source}"))
+    return merge_block_deliveries(deliveries, output_path(spark, f"housing_blocks_merged-{source}"))
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,25 @@
 """Structured Streaming jobs: scoring arriving blocks, monitoring arriving screenings and
 ingesting arriving CSV lines.
 
-Each job runs a stateful streaming aggregation whose state (one row per block, per
-clinic-day or per file) lives in the state store, with progress checkpointed under the
-shared checkpoint folder. Every micro-batch appends its updated keys to a sink log
-through an idempotent foreachBatch writer; the final table is the newest logged row per
-key. A stop at any point resumes from the checkpoint without loss or double counting.
+Progress is checkpointed in the shared folder. Every micro-batch is written so that writing it a
+second time, after a stop, changes nothing: scored blocks are merged by key, and everything else
+lies in a folder named by the batch. A job that was stopped goes on where it was, without loss or
+double counting.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.functions.parsing import ascii_lower, split_csv_line
 from tabml.functions.timeutil import utc_date
 from tabml.session import output_path
-from tabml.sources import model_store
-from tabml.sources.csv_lines import numeric_cells
+from tabml.sources import model_store, tables
+from tabml.sources.csv_lines import file_layouts, numeric_cells
+from tabml.sources.keyed_table import merge_rows, read_merged
 from tabml.sources.tables import read_table
 from tabml.streaming.sources import batch_log_writer, latest_per_key, table_stream
 
@@ -30,34 +30,27 @@ def _stream_name(name: str, data_dir: str) -> str:
     return f"{name}-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:10]}"
 
 
-def _run(query_df: DataFrame, name: str, spark: SparkSession, mode: str = "update") -> str:
-    sink = output_path(spark, f"streams/{name}/log")
-    checkpoint = output_path(spark, f"streams/{name}/checkpoint")
-    query = (
-        query_df.writeStream.outputMode(mode)
-        .foreachBatch(batch_log_writer(sink))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return sink
+def _run(rows: DataFrame, name: str, write: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Give all that has arrived since the last run to `write`, in batches."""
+    checkpoint = output_path(rows.sparkSession, f"streams/{name}/checkpoint")
+    stream = rows.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    stream.trigger(availableNow=True).start().awaitTermination()
 
 
-def streaming_block_scoring(spark: SparkSession, data_dir: str, model_name: str = "house_value") -> DataFrame:
-    """Score survey blocks as they arrive with the latest valid stored linear model; the
-    state keeps each block's latest delivery, so a later delivery replaces the prediction
-    and an earlier one arriving late does not. Returns the final prediction per block."""
+def streaming_block_scoring(spark: SparkSession, data_dir: str, model_name: str = "house_value", files_per_batch: int | None = None) -> DataFrame:
+    """Score survey blocks as they arrive with the latest valid stored linear model, and merge the
+    predictions into a table of one row per block. A later delivery replaces the prediction; an
+    earlier one that arrives late does not. Returns that table."""
     _, model = model_store.load_model(read_table(spark, data_dir, "saved_models"), model_name, "linear")
-    blocks = table_stream(spark, data_dir, "housing_blocks")
-    scored = blocks.select("block_id", "ingested_at", model.prediction().alias("prediction"))
-    latest = scored.groupBy("block_id").agg(
-        F.max_by(F.struct("ingested_at", "prediction"), F.col("ingested_at")).alias("r")
-    )
-    latest = latest.select("block_id", F.col("r.ingested_at").alias("ingested_at"), F.col("r.prediction").alias("prediction"))
-    sink = _run(latest, _stream_name("block_scoring", data_dir), spark)
-    final = latest_per_key(spark.read.parquet(sink), ["block_id"])
-    return final.select("block_id", "ingested_at", "prediction")
+    blocks = table_stream(spark, data_dir, "housing_blocks", files_per_batch)
+    name = _stream_name("block_predictions", data_dir)
+    table = output_path(spark, f"streams/{name}/predictions")
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_rows(table, batch, "block_id", lambda rows: tables.latest_per_key(rows, "block_id", "ingested_at"))
+
+    _run(blocks.select("block_id", "ingested_at", model.prediction().alias("prediction")), name, merge)
+    return read_merged(spark, table)
 
 
 def streaming_screening_monitor(spark: SparkSession, data_dir: str, model_name: str = "screen_risk") -> DataFrame:
@@ -74,7 +67,9 @@ def streaming_screening_monitor(spark: SparkSession, data_dir: str, model_name:
         F.count_if(F.col("outcome") == 1).alias("positives"),
         F.count_if(F.col("predicted") == F.col("outcome")).alias("correct"),
     )
-    sink = _run(agg, _stream_name("screening_monitor", data_dir), spark)
+    name = _stream_name("screening_monitor", data_dir)
+    sink = output_path(spark, f"streams/{name}/log")
+    _run(agg, name, batch_log_writer(sink), "update")
     final = latest_per_key(spark.read.parquet(sink), ["clinic_id", "day"])
     return final.select(
         "clinic_id",
@@ -87,58 +82,46 @@ def streaming_screening_monitor(spark: SparkSession, data_dir: str, model_name:
     )
 
 
-def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate uploaded CSV files from their lines as they arrive.
-
-    Per file the state holds order-free summaries: the first non-blank line (header), the
-    count of non-blank lines and the smallest and largest cell count among them. A data
-    line of a different width than the header exists exactly when those two differ, so no
-    file is ever gathered in one place. Parsed lines are appended to a typed staging table
-    per batch; the loaded rows are those of files whose final status is 'loaded'."""
-    lines = table_stream(spark, data_dir, "csv_lines")
-    text = F.regexp_replace(F.regexp_replace("line_text", "^﻿", ""), "\r$", "")
-    clean = lines.select("file_name", "line_no", "received_at", text.alias("text"))
-    present = F.trim("text") != ""
-    width = F.when(present, F.size(split_csv_line(F.col("text"))))
-    per_file = clean.groupBy("file_name").agg(
-        F.max("received_at").alias("received_at"),
-        F.min_by(F.when(present, F.col("text")), F.when(present, F.col("line_no"))).alias("header_text"),
-        F.count_if(present).alias("non_blank"),
-        F.min(width).alias("min_width"),
-        F.max(width).alias("max_width"),
-    )
-    sink = _run(per_file, _stream_name("csv_ingest", data_dir), spark)
-    staging = output_path(spark, f"streams/{_stream_name('csv_ingest', data_dir)}/lines")
-    parsed = clean.filter(present).select(
-        "file_name", "line_no", split_csv_line(F.col("text")).alias("cells")
-    ).withColumn("values", numeric_cells(F.col("cells")))
-    _run_append(parsed, staging, spark)
-    files = latest_per_key(spark.read.parquet(sink), ["file_name"])
-    header = split_csv_line(F.col("header_text"))
-    lowered = F.transform(header, lambda h: ascii_lower(F.trim(h)))
-    n_rows = F.greatest(F.col("non_blank") - 1, F.lit(0))
-    reason = (
-        F.when(n_rows == 0, F.lit("no_rows"))
-        .when(F.size(F.array_distinct(lowered)) < F.size(header), F.lit("duplicate_header"))
-        .when(F.col("min_width") != F.col("max_width"), F.lit("ragged"))
-    )
-    return files.select(
-        "file_name",
-        "received_at",
-        F.when(reason.isNull(), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
-        reason.alias("reason"),
-        n_rows.cast("long").alias("n_rows"),
-    )
-
-
-def _run_append(df: DataFrame, sink: str, spark: SparkSession) -> None:
-    checkpoint = f"{sink}-checkpoint"
-    query = (
-        df.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def streaming_csv_ingest(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Validate uploaded CSV files from their lines as they arrive, and append the rows of good
+    files to a typed table (see `loaded_csv_rows`). One row per file.
+
+    A file's lines share one arrival time and come in order of it, so a batch looks for earlier
+    lines of its files only among those of its own time span. A file that gets more lines later is
+    judged and loaded anew as a whole; its newest batch counts.
+    """
+    root = _csv_root(spark, data_dir)
+    lines = table_stream(spark, data_dir, "csv_lines", files_per_batch).select("file_name", "line_no", "received_at", "line_text")
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        batch_log_writer(f"{root}/lines")(batch, batch_id)
+        arrived = spark.read.parquet(f"{root}/lines").where(F.col("batch_id") <= batch_id)
+        new = arrived.where(F.col("batch_id") == batch_id)
+        first, last = new.agg(F.min("received_at"), F.max("received_at")).first()
+        within = arrived.where(F.col("received_at").between(F.lit(first), F.lit(last)))
+        whole = within.join(new.select("file_name").distinct(), "file_name", "left_semi")
+        data, layouts = file_layouts(whole)
+        files = whole.groupBy("file_name").agg(F.max("received_at").alias("received_at")).join(layouts, "file_name", "left")
+        status = F.coalesce("status", F.lit("rejected")).alias("status")
+        reason = F.when(F.col("status").isNull(), F.lit("no_rows")).otherwise(F.col("reason")).alias("reason")
+        rows = data.join(layouts.where("status = 'loaded'").select("file_name"), "file_name", "left_semi")
+        names = F.transform("header", lambda h: F.trim(h)).alias("column_names")
+        typed = rows.select("file_name", "line_no", names, "cells", numeric_cells(F.col("cells")).alias("numbers"))
+        batch_log_writer(f"{root}/loaded")(typed, batch_id)
+        judged = files.select("file_name", "received_at", status, reason, F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
+        batch_log_writer(f"{root}/files")(judged, batch_id)
+
+    _run(lines, _stream_name("csv_files", data_dir), ingest)
+    return latest_per_key(spark.read.parquet(f"{root}/files"), ["file_name"])
+
+
+def loaded_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data lines of all good files that `streaming_csv_ingest` has loaded from `data_dir`:
+    file_name, line_no, column_names, cells, and numbers, null where a cell is no number."""
+    root = _csv_root(spark, data_dir)
+    newest = spark.read.parquet(f"{root}/files").groupBy("file_name").agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.parquet(f"{root}/loaded").join(newest, ["file_name", "batch_id"], "left_semi").drop("batch_id")
+
+
+def _csv_root(spark: SparkSession, data_dir: str) -> str:
+    return output_path(spark, f"streams/{_stream_name('csv_files', data_dir)}")
