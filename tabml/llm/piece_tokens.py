@@ -221,6 +221,22 @@ def decode_pieces(df: DataFrame, model_path: str, ids: str = "ids", carry: list[
     return map_columns(df, [ids], "decoded string", decode, df.columns if carry is None else carry)
 
 
+def round_trip_pieces(df: DataFrame, model_path: str, text: str = "text", carry: list[str] | None = None) -> DataFrame:
+    """Add `ids` and `decoded` as `encode_pieces` and then `decode_pieces` do, in one pass, so that
+    each task needs one Python process instead of two."""
+    df.sparkSession.sparkContext.addFile(model_path)
+    name = os.path.basename(model_path)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        codec = _codec(name)
+        rows = [np.frombuffer(codec.encode(t.as_py() or ""), np.int32) for t in texts]
+        offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows], dtype=np.int64)])
+        decoded = pa.array([codec.decode(r.tolist()) for r in rows], pa.string())
+        return [list_column(np.concatenate([np.zeros(0, np.int32), *rows]), offsets), decoded]
+
+    return map_columns(df, [text], "ids array<int>, decoded string", both, df.columns if carry is None else carry)
+
+
 def document_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: the number of ids and digests of ids and text."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

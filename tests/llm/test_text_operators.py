@@ -172,6 +172,10 @@ def test_pieces_equal_the_library(spark, odd_docs):
     for r in piece_tokens.decode_pieces(piece_tokens.encode_pieces(docs, path), path).collect():
         ids = library.encode(r.text or "")
         assert (r.ids, r.decoded) == (ids, library.decode(ids))
+    two_passes = piece_tokens.decode_pieces(piece_tokens.encode_pieces(docs, path), path)
+    one_pass = piece_tokens.round_trip_pieces(docs, path)
+    assert one_pass.columns == two_passes.columns and one_pass.exceptAll(two_passes).isEmpty() and two_passes.exceptAll(one_pass).isEmpty()
+    assert piece_tokens.round_trip_pieces(docs.limit(0), path).count() == 0
 
 
 def test_long_runs_after_two_spaces_equal_the_library():
