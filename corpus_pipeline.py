@@ -16,7 +16,7 @@ from tabml.llm.decontamination import contained_items
 from tabml.llm.language_id import UNDETERMINED, fit_language_vectors, predict_language
 from tabml.llm.line_templates import drop_recurring_lines
 from tabml.llm.near_duplicates import near_duplicate_groups
-from tabml.llm.piece_tokens import decode_pieces, encode_pieces
+from tabml.llm.piece_tokens import round_trip_pieces
 from tabml.session import scratch_path
 
 
@@ -58,8 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and as `text` what they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    ids = encode_pieces(docs, model, carry=["doc_id", "lang", "source"])
-    return decode_pieces(ids, model).withColumnRenamed("decoded", "text")
+    return round_trip_pieces(docs, model, carry=["doc_id", "lang", "source"]).withColumnRenamed("decoded", "text")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
