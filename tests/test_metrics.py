@@ -96,3 +96,21 @@ def test_purity_ari(spark):
     # pair counting by hand: index = 1 + 1 = 2; sum_a = 1+3+0 = 4; sum_b = 3+3 = 6; pairs = 15
     expected = (2 - 4 * 6 / 15) / ((4 + 6) / 2 - 4 * 6 / 15)
     assert r["ari"] == pytest.approx(expected)
+
+
+def test_silhouette_sends_one_row_per_left_row():
+    import pandas as pd
+
+    rng = np.random.default_rng(2)
+    x = np.concatenate([rng.normal(size=(40, 3)), np.full((5, 3), 7.1)])
+    c = np.arange(45) % 6
+    part = pd.DataFrame({"id": np.arange(45), "c": c, "x": list(x)})
+    out = clustering._distance_sums(6)(part, part)
+    d = np.sqrt(((x[:, None] - x) ** 2).sum(2))
+    assert len(out) == 45
+    assert np.allclose(np.vstack(out["sums"]), np.stack([d[:, c == j].sum(1) for j in range(6)], 1), atol=1e-12)
+
+
+def test_silhouette_of_equal_rows_is_zero(spark):
+    df = spark.createDataFrame([(i, i % 2, 0.1, 0.7) for i in range(9)], "id long, c int, a double, b double")
+    assert clustering.silhouette(df, "id", F.col("c"), ["a", "b"])["silhouette"] == 0

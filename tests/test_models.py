@@ -6,6 +6,7 @@ from tabml.operators import logistic, pca
 from tabml.operators.blocks import pack_blocks
 from tabml.operators.clustering import kmeans_plus_plus, lloyd, nearest_centre
 from tabml.operators.linear import gram, gradient_descent, solve_normal_equations
+from tabml.operators.preprocess import prepare_supervised, prepared_columns, shared_design
 from tabml.operators.supervised import fit_least_squares, fit_logistic
 
 
@@ -105,6 +106,20 @@ def test_cross_validation_models_match_separate_fits(spark):
         assert np.allclose(w[m], alone), keep.sum()
 
 
+def test_folds_share_their_columns(spark):
+    rng = np.random.default_rng(5)
+    rows = [(None if i % 11 == 0 else float(a), float(b), float(a > 0), i % 3) for i, (a, b) in enumerate(rng.normal(3, 2, (90, 2)))]
+    df = spark.createDataFrame(rows, "a double, b double, y double, g int")
+    preps = [prepare_supervised(df.where(F.col("g") != m), ("a", "b")) for m in range(3)]
+    design, maps = shared_design(df, preps)
+    assert len(design) == 4  # intercept, two features, gaps of the first
+    mask = np.array([0.0, 1.0, 1.0])
+    w = logistic.descent_prepared(logistic.pack_blocks(df, design, F.col("y"), group=F.col("g")), maps, 50, 0.1, 1.0, mask)
+    own = [c for imputer, scaler in preps for c in (F.lit(1.0), *prepared_columns(imputer, scaler))]
+    stacked = logistic.pack_blocks(df, own, F.col("y"), group=F.col("g"))
+    assert np.allclose(w, logistic.descent_stacked(stacked, 3, 3, 50, 0.1, 1.0, mask), rtol=1e-10)
+
+
 def test_pca_matches_eigh_and_six_points(spark):
     six = spark.createDataFrame([(1.0, 2.0), (1.0, 4.0), (1.0, 0.0), (4.0, 2.0), (4.0, 4.0), (4.0, 0.0)], "x double, y double")
     model = pca.fit_pca(six, [F.col("x"), F.col("y")])

@@ -81,6 +81,21 @@ def test_far_cells_are_not_visited(spark, monkeypatch):
         assert set(home[others]) <= set(visited)
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_only_rows_within_reach_leave_a_cell(metric):
+    rng = np.random.default_rng(8)
+    t = np.concatenate([rng.normal(size=(300, 3)), rng.normal(1e6, 1e-3, (300, 3)), [[1e30, 0, 0]]])
+    q = t[::7] + rng.normal(0, 1e-4, (86, 3))
+    ids = np.arange(len(t))
+    diff = q[:, None] - t
+    d = np.sqrt((diff * diff).sum(2)) if metric == "euclidean" else np.abs(diff).sum(2)
+    row, col, near = neighbors._nearest(ids[: len(q)], q, ids, t, 4, metric, False)
+    assert (col.reshape(-1, 4) == np.argsort(d, 1, kind="stable")[:, :4]).all() and (near == d[row, col]).all()
+    reach = np.sort(d, 1)[:, 1]
+    row, col, _ = neighbors._nearest(ids[: len(q)], q, ids, t, 4, metric, False, reach)
+    assert (col.reshape(-1, 2) == np.argsort(d, 1, kind="stable")[:, :2]).all()
+
+
 @pytest.mark.parametrize("k", [1, 5])
 def test_distance_outliers(spark, sf001, k):
     got = markets.knn_distance_outliers(spark, sf001, k).orderBy("place").collect()
