@@ -15,12 +15,14 @@ Groups are found without listing all pairs of a group. Equal sets are one node.
 of the index every node is compared with the first and the previous one by size, then with the
 previous one in an order of the list's own. Only lists that still hold nodes of several groups
 are then compared in full, across groups, and a parity bitmap of each set rules out most pairs
-before sets are read.
+before sets are read. Large sets fill a bitmap of fixed size, so they have a second one that is
+as wide as they are large. Sets are built again only from the texts of the pairs that are left.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +38,7 @@ THRESHOLD = (80, 100)
 FREQUENT_SHARE = 1e-5
 _COUNTERS = 1 << 20
 _BITMAP_WORDS = 8
+_KEY_BITS = 1 << 24
 
 
 def word_counts(texts: DataFrame) -> np.ndarray:
@@ -69,15 +72,23 @@ def _prefix(ranks: np.ndarray, hashes: np.ndarray, threshold: tuple[int, int], f
     return np.concatenate([hashes[order[:rare]], pairs])
 
 
-def _bitmap(hashes: np.ndarray) -> np.ndarray:
+def _bitmap(hashes: np.ndarray, size: int = _BITMAP_WORDS) -> np.ndarray:
     """One bit per residue of the hashes: whether an odd number of them has it. The number of
     bits in which two bitmaps differ is never above that of shingles in only one set."""
-    odd = np.bincount((hashes % np.uint64(64 * _BITMAP_WORDS)).astype(np.int64), minlength=64 * _BITMAP_WORDS) & 1
+    odd = np.bincount((hashes % np.uint64(64 * size)).astype(np.int64), minlength=64 * size) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _wide_bitmap(hashes: np.ndarray) -> np.ndarray:
+    """A bitmap with at least as many bits as there are hashes, a power of two; none for sets that
+    the small one tells apart."""
+    if len(hashes) <= 64 * _BITMAP_WORDS:
+        return np.zeros(0, np.int64)
+    return _bitmap(hashes, 1 << math.ceil(math.log2(len(hashes) / 64)))
+
+
 def _sets(texts: DataFrame, k: int, threshold: tuple[int, int]) -> DataFrame:
-    """Per row its key, the digest and size of its set, its bitmap and its index entries."""
+    """Per row its key, the digest and size of its set, its bitmaps and its index entries."""
     counts = word_counts(texts)
     frequent = max(64.0, FREQUENT_SHARE * float(counts.sum()))
     shared = texts.sparkSession.sparkContext.broadcast(counts)
@@ -85,7 +96,7 @@ def _sets(texts: DataFrame, k: int, threshold: tuple[int, int]) -> DataFrame:
     def build(column: pa.Array) -> list[pa.Array]:
         hashes, offsets, *_ = words(*text_buffer(column))
         rarity = shared.value[(hashes & np.uint64(_COUNTERS - 1)).astype(np.int64)]
-        digests, sizes, bitmaps, entries = [], [], [], []
+        digests, sizes, bitmaps, wide, entries = [], [], [], [], []
         for a, b in zip(offsets[:-1], offsets[1:]):
             own = runs(hashes[a:b], k)
             width = min(k, b - a)
@@ -94,13 +105,36 @@ def _sets(texts: DataFrame, k: int, threshold: tuple[int, int]) -> DataFrame:
             digests.append(hashlib.md5(own.tobytes()).digest() if len(own) else None)
             sizes.append(len(own))
             bitmaps.append(_bitmap(own))
+            wide.append(_wide_bitmap(own))
             entries.append(_prefix(rank[first], own, threshold, frequent) if len(own) else own)
-        ends = np.concatenate([[0], np.cumsum([len(e) for e in entries])])
-        flat = np.concatenate([np.zeros(0, np.uint64), *entries]).view(np.int64)
-        rows = np.arange(len(column) + 1) * _BITMAP_WORDS
-        return [pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), list_column(np.concatenate([np.zeros(0, np.int64), *bitmaps]), rows), list_column(flat, ends)]
+        lists = []
+        for values in (bitmaps, wide, entries):
+            ends = np.concatenate([[0], np.cumsum([len(v) for v in values])])
+            lists.append(list_column(np.concatenate([np.zeros(0, np.int64), *[v.view(np.int64) for v in values]]), ends))
+        return [pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), *lists]
+
+    return map_columns(texts, ["text"], "digest binary, n long, bitmap array<long>, wide array<long>, entries array<long>", build, ["key"])
+
+
+def _sets_of_keys(texts: DataFrame, keys: DataFrame, k: int) -> DataFrame:
+    """key, digest and shingles of the texts whose key is in `keys`, and of few others: keys are
+    marked in a bit table of fixed size, so that no other text leaves its task."""
+    place = F.pmod(F.xxhash64("key"), F.lit(_KEY_BITS))
+    marks = keys.select(place.alias("at")).groupBy(F.floor(F.col("at") / 8).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(at % 8 as int))")).alias("bits")).toArrow()
+    table = np.zeros(_KEY_BITS // 8, np.uint8)
+    table[marks["byte"].to_numpy()] = marks["bits"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            at = batch.column(1).to_numpy()
+            batch = batch.filter(pa.array((shared.value[at // 8] >> (at % 8) & 1).astype(bool)))
+            hashes, offsets, *_ = words(*text_buffer(batch.column(2)))
+            own = [shingles(hashes[a:b], k) for a, b in zip(offsets[:-1], offsets[1:])]
+            digests = pa.array([hashlib.md5(s.tobytes()).digest() for s in own], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), digests, binary_column(own)], ["key", "digest", "shingles"])
 
-    return map_columns(texts, ["text"], "digest binary, n long, bitmap array<long>, entries array<long>", build, ["key"])
+    return texts.select("key", place.alias("at"), "text").mapInArrow(build, "key long, digest binary, shingles binary")
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,15 +197,18 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    sets = cut_lineage(_sets(texts, k, threshold))
-    nodes = sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("key").alias("key"), F.max_by(F.struct("n", "bitmap", "entries"), "n").alias("s"))
-    nodes = cut_lineage(nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "key", "s.*"))
-    info = nodes.select("node", "n", "bitmap")
+    built = cut_lineage(_sets(texts, k, threshold).withColumn("row", F.monotonically_increasing_id()))
+    sets = cut_lineage(built.select("key", "n", "digest"))
+    # the first row of a set stands for it
+    nodes = cut_lineage(built.where("digest IS NOT NULL").groupBy("digest").agg(F.min("row").alias("node"), F.min("key").alias("key")))
+    firsts = built.join(nodes.select(F.col("node").alias("row")), "row").withColumnRenamed("row", "node")
+    info = cut_lineage(firsts.select("node", "n", "bitmap", "wide"))
 
     # by size, so that a list's first node is the one with least of its own beside what all share
-    index = nodes.select(F.explode("entries").alias("entry"), "node", F.col("n").cast("int").alias("n"))
+    index = firsts.select(F.explode("entries").alias("entry"), "node", F.col("n").cast("int").alias("n"))
     index = index.repartitionByRange("entry", "n", "node").sortWithinPartitions("entry", "n", "node")
     lists = cut_lineage(index.mapInArrow(_neighbours, "entry long, node long, first long, before long"))
+    del built, firsts, index  # the entries can go from the disk
 
     def close(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) whose sizes and bitmaps allow a link."""
@@ -180,18 +217,11 @@ def near_duplicate_groups(
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Pairs whose sets, built again from the texts, do link."""
-        pairs = cut_lineage(pairs)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "key", "digest"), "node")
-        found = texts.join(wanted, texts["key"].eqNullSafe(wanted["key"])).select("node", "digest", "text")
-
-        def build(column: pa.Array, digests: pa.Array) -> list[pa.Array]:
-            hashes, offsets, *_ = words(*text_buffer(column))
-            own = [shingles(hashes[a:b], k) for a, b in zip(offsets[:-1], offsets[1:])]
-            right = [hashlib.md5(s.tobytes()).digest() == d for s, d in zip(own, digests.to_pylist())]
-            return [pa.array(right), binary_column(own)]
-
-        built = map_columns(found, ["text", "digest"], "right boolean, shingles binary", build, ["node"]).where("right").dropDuplicates(["node"])
-        built = cut_lineage(built.select("node", "shingles"))
+        a, b = (info.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("wide").alias(f"wide_{s}")) for s in "ab")
+        pairs = cut_lineage(pairs.join(a, "a").join(b, "b").where(_may_link_wide(threshold)).select("a", "b"))
+        wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").withColumnRenamed("key", "own"))
+        found = _sets_of_keys(texts, wanted.select(F.col("own").alias("key")), k).join(wanted, "digest").where(F.col("key").eqNullSafe(F.col("own")))
+        built = cut_lineage(found.dropDuplicates(["digest"]).select("node", "shingles"))
         a, b = (built.select(F.col("node").alias(s), F.col("shingles").alias(f"set_{s}")) for s in "ab")
 
         def compare(left: pa.Array, right: pa.Array) -> list[pa.Array]:
@@ -230,7 +260,7 @@ def near_duplicate_groups(
     links = cut_lineage(links.union(linked(met)))
     groups = _components(links)
 
-    left = cut_lineage(spanning(left.select("entry", "node"), groups).join(info, "node"))
+    left = cut_lineage(spanning(left.select("entry", "node"), groups).join(info.drop("wide"), "node"))
     a, b = (left.select(*[F.col(c).alias(f"{c}_{s}") for c in ("entry", "node", "group", "n", "bitmap")]) for s in "ab")
     across = a.join(b, (F.col("entry_a") == F.col("entry_b")) & (F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & _may_link(threshold))
     across = across.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
@@ -254,6 +284,21 @@ def _may_link(threshold: tuple[int, int]):
     )
 
 
+def _may_link_wide(threshold: tuple[int, int]):
+    """The same by the wide bitmaps, for pairs that have them. Of sets that may link, one bitmap is
+    at most a few times as long; its parts are laid on one another until both are equally long."""
+    low, high = threshold
+    size = F.least(F.size("wide_a"), F.size("wide_b"))
+
+    def folded(side: str):
+        parts = F.sequence(F.lit(0), F.floor(F.size(side) / size).cast("int") - 1)
+        return lambda i: F.aggregate(parts, F.lit(0).cast("long"), lambda bits, part: bits.bitwiseXOR(F.get(side, part * size + i)))
+
+    a, b = folded("wide_a"), folded("wide_b")
+    differ = F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), lambda n, i: n + F.bit_count(a(i).bitwiseXOR(b(i))))
+    return F.when(size > 0, differ * (high + low) <= (high - low) * (F.col("n_a") + F.col("n_b"))).otherwise(True)
+
+
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

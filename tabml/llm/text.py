@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 
 from tabml.session import ship_package
 
-PIECE_BYTES = 1 << 21
-BATCH_BYTES = 1 << 23
+PIECE_BYTES = 1 << 18
+BATCH_BYTES = 1 << 21
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
