@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabml.functions.hashing import hash_bucket, seeded_hash
-from tabml.operators.blocks import pack_blocks, tree_sum
+from tabml.operators.blocks import pack_blocks, tree_sum, wide_sum
 from tabml.operators.ordering import n_buckets_for, prefix_sums
 from tabml.session import cut_lineage
 
@@ -141,7 +141,7 @@ def fit_logistic_wide(blocks: RDD, n_numbers: int, n_indicators: int, l2: float
         ones[:n_numbers] = (b["x"] ** 2).sum(axis=0)
         return ones
 
-    total = tree_sum(blocks, squares)
+    total = wide_sum(blocks, squares)
     frequent = np.argsort(-total[n_numbers:], kind="stable")[: max(0, joint - n_numbers)]
     together = np.concatenate([np.arange(n_numbers), n_numbers + frequent])
     place = np.full(d, -1)
@@ -155,7 +155,7 @@ def fit_logistic_wide(blocks: RDD, n_numbers: int, n_indicators: int, l2: float
         out[together] = inverse @ v[together]
         return out
 
-    return minimise(lambda w: tree_sum(blocks, lambda b: _logistic_gradient(b, w)) + penalty * w, np.zeros(d), solve, tol=max(1e-8, 1e-15 * total[0]))
+    return minimise(lambda w: wide_sum(blocks, lambda b: _logistic_gradient(b, w)) + penalty * w, np.zeros(d), solve, tol=max(1e-8, 1e-15 * total[0]))
 
 
 def leading_components(blocks: RDD, n_numbers: int, n_indicators: int, k: int, tol: float = 1e-9, max_passes: int = 200) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
@@ -174,7 +174,7 @@ def leading_components(blocks: RDD, n_numbers: int, n_indicators: int, k: int, t
         squares[:n_numbers] = (b["x"] ** 2).sum(axis=0)
         return np.stack([np.append(sums, len(b["x"])), np.append(squares, 0)])
 
-    sums, squares = tree_sum(blocks, moments)
+    sums, squares = wide_sum(blocks, moments)
     n = int(sums[-1])
     mean, freedom = sums[:-1] / n, max(n - 1, 1)
     total = float((squares[:-1] - n * mean**2).sum() / freedom)
@@ -182,7 +182,7 @@ def leading_components(blocks: RDD, n_numbers: int, n_indicators: int, k: int, t
 
     def covariance_times(v: np.ndarray) -> np.ndarray:
         shift = mean @ v
-        product, rest = tree_sum(blocks, lambda b: (lambda z: (_transposed_times(b, z, d), z.sum(axis=0)))(_times(b, v) - shift))
+        product, rest = wide_sum(blocks, lambda b: (lambda z: (_transposed_times(b, z, d), z.sum(axis=0)))(_times(b, v) - shift))
         return (product - np.outer(mean, rest)) / freedom
 
     width = min(k + 10, d)

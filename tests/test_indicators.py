@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tabml.operators.blocks import wide_sum
 from tabml.operators.indicators import category_values, fit_logistic_wide, leading_components, pack_wide_rows
 from tabml.plans import tracks
 
@@ -70,3 +72,19 @@ def test_track_reports(spark, sf001):
     assert spread[0] == pytest.approx(variances[0]["explained_variance"], rel=1e-6)
     assert spread[1] == pytest.approx(variances[19]["explained_variance"], rel=1e-6)
     assert spread[2] == pytest.approx(0, abs=1e-9)
+
+
+def test_wide_sums_are_added_up_by_tasks(spark):
+    class Counted:
+        """A number that knows how often the driver added to it."""
+
+        def __init__(self, value, on_driver=0):
+            self.value, self.on_driver = value, on_driver
+
+        def __add__(self, other):
+            here = int(TaskContext.get() is None)
+            return Counted(self.value + other.value, self.on_driver + other.on_driver + here)
+
+    for parts in (1, 12, 40):
+        found = wide_sum(spark.sparkContext.parallelize(range(30), parts), Counted)
+        assert (found.value, found.on_driver) == (435, 0)
