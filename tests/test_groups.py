@@ -158,3 +158,15 @@ def test_nearest_centre_of_incomplete_rows_is_null(spark):
     rows = spark.createDataFrame([(0.0, 0.0), (2.0, 2.0), (1.0, 1.0), (None, 1.0), (1.0, float("nan"))], "a double, b double")
     index, distance = nearest_centre(["a", "b"], [[0.0, 0.0], [2.0, 2.0]])
     assert [tuple(r) for r in rows.select(index, distance).collect()] == [(0, 0.0), (1, 0.0), (0, 2.0), (None, None), (None, None)]
+
+
+def test_rows_of_groups_are_never_broadcast(spark, monkeypatch):
+    # by estimated size the rows, with their long arrays, are the smaller side
+    rows = spark.range(1000).select((F.col("id") % 4).alias("g"), F.array_repeat(F.col("id").cast("double"), 50).alias("x"))
+    models = spark.range(4).select(F.col("id").alias("g"), *[F.lit(float(i)).alias(f"w{i}") for i in range(2000)])
+    for most, wanted in ((4, "BuildRight"), (3, "SortMergeJoin")):
+        monkeypatch.setattr(groups, "BROADCAST_GROUPS", most)
+        joined = groups.beside_group(rows, models, ["g"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert wanted in plan and "BuildLeft" not in plan
+        assert joined.count() == 1000
