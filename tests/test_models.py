@@ -74,6 +74,22 @@ def test_logistic_descent_matches_loop(spark):
     assert np.allclose(model.coef, w, atol=1e-10)
 
 
+def test_one_pass_serves_many_descent_steps(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = np.column_stack([np.ones(400), rng.normal(size=(400, 3)) * [1, 2, 4]])
+    y = (x @ [0.3, 1.0, -1.0, 0.2] + rng.normal(size=400) > 0).astype(float)
+    df, _ = _frame(spark, x[:, 1:], y)
+    blocks = logistic.pack_blocks(df.repartition(3), [F.lit(1.0), F.col("x0"), F.col("x1"), F.col("x2")], F.col("y"))
+    passes, tree_sum = [], logistic.tree_sum
+    monkeypatch.setattr(logistic, "tree_sum", lambda *a: passes.append(1) or tree_sum(*a))
+    got = logistic.descent(blocks, 4, 1000, 0.1, 1.0)[0]
+    w = np.zeros(4)
+    for _ in range(1000):
+        w = w - 0.1 * (x.T @ (1 / (1 + np.exp(-(x @ w))) - y) + w) / 400
+    assert np.allclose(got, w, rtol=0, atol=1e-11)
+    assert len(passes) < 150
+
+
 def test_logistic_newton_reaches_stationary_point(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(150, 3))
