@@ -96,6 +96,22 @@ def test_only_rows_within_reach_leave_a_cell(metric):
     assert (col.reshape(-1, 2) == np.argsort(d, 1, kind="stable")[:, :2]).all()
 
 
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+def test_far_groups_are_not_compared(monkeypatch, metric):
+    rng = np.random.default_rng(9)
+    # a coarse grid has ties, and one point lies far from all others
+    t = np.concatenate([rng.random((6000, 3)), rng.integers(0, 4, (2000, 3)) / 4, [[50.0, 0, 0]]])
+    ids, q = np.arange(len(t)), t[::9]
+    compared, nearest = [], neighbors._nearest
+    whole = nearest(ids[::9], q, ids, t, 4, metric, True)
+    monkeypatch.setattr(neighbors, "_nearest", lambda *a: compared.append(len(a[0]) * len(a[2])) or nearest(*a))
+    for reach in (None, np.full(len(q), 60.0)):
+        got = neighbors._nearest_in_groups(ids[::9], q, ids, t, 4, metric, True, reach)
+        assert all((a == b).all() for a, b in zip(got, whole))
+        if reach is None:
+            assert sum(compared) < len(q) * len(t) / 2
+
+
 @pytest.mark.parametrize("k", [1, 5])
 def test_distance_outliers(spark, sf001, k):
     got = markets.knn_distance_outliers(spark, sf001, k).orderBy("place").collect()
