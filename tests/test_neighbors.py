@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +164,16 @@ def test_kmeans_seeding_with_identical_rows_falls_back_to_uniform(spark):
     chosen = clustering.kmeans_plus_plus(df, "id", ["a", "b"], 3, seed=1)
     assert len({k for k, _ in chosen}) == 3
     assert all(x == [1.0, 1.0] for _, x in chosen)
+
+
+def test_local_neighbours_travel_packed():
+    rng = np.random.default_rng(3)
+    points = pa.table({"id": np.arange(400), "x": pa.array(list(rng.normal(size=(400, 3)))), "value": pa.array([None, *range(399)], pa.float64())})
+    shares = neighbors._local_topk(7, "euclidean", True, False, 3)(points.select(["id", "x"]), points)
+    assert len(shares) == 3 and sum(shares["n"].to_pylist()) == 400 * 7
+    merged = neighbors._merge(5)(pa.concat_tables([shares, shares.slice(0, 0)]))
+    x = np.vstack(points["x"].to_pylist())
+    d = np.sqrt(((x[:, None] - x) ** 2).sum(2)) + np.diag(np.full(400, np.inf))
+    assert merged["query_id"].to_pylist() == np.repeat(np.arange(400), 5).tolist() and merged["rank"].to_pylist() == [1, 2, 3, 4, 5] * 400
+    assert merged["neighbour_id"].to_pylist() == np.argsort(d, axis=1)[:, :5].ravel().tolist()
+    assert merged["value"].null_count == merged["neighbour_id"].to_pylist().count(0) > 0
