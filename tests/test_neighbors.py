@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabml.operators import cells, clustering, neighbors
 from tabml.operators.preprocess import prepare_supervised
-from tabml.plans import markets
+from tabml.plans import markets, music, screening
 from tabml.sources.tables import current_blocks
 
 
@@ -177,3 +177,8 @@ def test_local_neighbours_travel_packed():
     assert merged["query_id"].to_pylist() == np.repeat(np.arange(400), 5).tolist() and merged["rank"].to_pylist() == [1, 2, 3, 4, 5] * 400
     assert merged["neighbour_id"].to_pylist() == np.argsort(d, axis=1)[:, :5].ravel().tolist()
     assert merged["value"].null_count == merged["neighbour_id"].to_pylist().count(0) > 0
+
+
+def test_neighbour_reports_search_once(spark, sf001):
+    for report in (screening.screening_knn_report, music.genre_knn_report):
+        assert "CoGroups" not in report(spark, sf001)._jdf.queryExecution().toString()
