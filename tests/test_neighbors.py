@@ -179,6 +179,19 @@ def test_local_neighbours_travel_packed():
     assert merged["value"].null_count == merged["neighbour_id"].to_pylist().count(0) > 0
 
 
+def test_many_dimensions_are_searched_without_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_ROWS", 30)
+    monkeypatch.setattr(cells, "CELL_ROWS", 30)
+    seen = []
+    monkeypatch.setattr(neighbors, "fit_cells", lambda *args, **kwargs: seen.append(cells.fit_cells(*args, **kwargs)) or seen[-1])
+    x = np.random.default_rng(6).normal(size=(240, 20))
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "id long, v array<double>")
+    got = neighbors.knn_join(df, df, "id", "id", [F.col("v")[j] for j in range(20)], k=3, exclude_self=True).orderBy("query_id", "rank").collect()
+    d = np.sqrt(((x[:, None] - x) ** 2).sum(2)) + np.diag(np.full(240, np.inf))
+    assert [r["neighbour_id"] for r in got] == np.argsort(d, axis=1)[:, :3].ravel().tolist()
+    assert len(seen[0].blocks) == 1 and seen[0].blocks[0] > 1
+
+
 def test_neighbour_reports_search_once(spark, sf001):
     for report in (screening.screening_knn_report, music.genre_knn_report):
         assert "CoGroups" not in report(spark, sf001)._jdf.queryExecution().toString()
