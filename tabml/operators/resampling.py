@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ def mean_intervals(df: DataFrame, group: str, value: str, resamples: int, seed:
 
     A resample only needs how often each value is drawn, so values are first counted in narrow
     bins. At most n / k^2 of n values lie k deviations or more from their mean, so the bins that
-    are used, and what reaches the driver, grow no faster than the cube root of n. Nulls are left
-    out; a group with a value that is not finite has no interval.
+    are used grow no faster than the cube root of n. Tasks resample them, each group for itself. Nulls
+    are left out; a group with a value that is not finite has no interval.
     """
     values = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where("v IS NOT NULL")
     moments = {
@@ -38,12 +39,19 @@ def mean_intervals(df: DataFrame, group: str, value: str, resamples: int, seed:
         return out
     scale = values.sparkSession.createDataFrame([(g, moments[g]["mean"], moments[g]["sd"] * BIN_WIDTH) for g in wanted], f"g {values.schema['g'].dataType.simpleString()}, mean double, step double")
     spread = values.join(F.broadcast(scale), "g").withColumn("bin", F.round((F.col("v") - F.col("mean")) / F.col("step")))
-    bins = spread.groupBy("g", "bin").agg(F.count("*").alias("n"), F.avg(F.col("v") - F.col("mean")).alias("offset")).orderBy("g", "bin").toPandas()
-    rng = np.random.default_rng(seed)
-    for g, rows in bins.groupby("g"):
-        counts, offsets, n = rows["n"].to_numpy(), rows["offset"].to_numpy(), moments[g]["n"]
-        step = max(1, DRAWS // len(counts))
+    bins = spread.groupBy("g", "bin").agg(F.count("*").alias("n"), F.avg(F.col("v") - F.col("mean")).alias("offset"))
+
+    def resample(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("bin")
+        counts, offsets, n = rows["n"].to_numpy(), rows["offset"].to_numpy(), int(rows["n"].sum())
+        rng, step = np.random.default_rng(seed), max(1, DRAWS // len(rows))
         means = [rng.multinomial(n, counts / n, min(step, resamples - i)) @ offsets / n for i in range(0, resamples, step)]
         low, high = np.quantile(np.concatenate(means), [(1 - level) / 2, (1 + level) / 2])
-        out[g] = (n, moments[g]["mean"], moments[g]["mean"] + float(low), moments[g]["mean"] + float(high))
+        return pd.DataFrame({"g": rows["g"].iloc[:1], "low": [low], "high": [high]})
+
+    # resampling takes far longer than its few rows suggest, so each group may have a task of its own
+    kind = values.schema["g"].dataType.simpleString()
+    for r in bins.repartition(2 * len(wanted), "g").groupBy("g").applyInPandas(resample, f"g {kind}, low double, high double").collect():
+        m = moments[r["g"]]
+        out[r["g"]] = (m["n"], m["mean"], m["mean"] + r["low"], m["mean"] + r["high"])
     return out

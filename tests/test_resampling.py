@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tabml.operators.resampling import mean_intervals
+from tabml.operators.supervised import FittedModel
 from tabml.plans import scoring
 
 
@@ -35,3 +36,12 @@ def test_upgrade_check_agrees_with_the_ranking(spark, sf001):
             p = power.get(r["model_name"], 1)
             gap = ranked[r["model_id"]]["error"] ** p - served[r["model_name"], r["served_version"]]["error"] ** p
             assert r["gap"] == pytest.approx(gap, rel=1e-6)
+
+
+@pytest.mark.parametrize("medians", [(1.0, 7.0), None])
+def test_arrays_score_as_columns_do(spark, medians):
+    model = FittedModel("linear", "y", ("a", "b"), (0.5, 2.0, -3.0), (1.0, 4.0), (2.0, 0.0), medians)
+    rows = [(1.5, 2.0), (None, 3.0), (float("nan"), None), (-4.0, 1e9)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    columns = {c: np.array([np.nan if r[i] is None else r[i] for r in rows]) for i, c in enumerate("ab")}
+    assert model.score_arrays(columns).tolist() == [r[0] for r in df.select(model.score()).collect()]
