@@ -114,3 +114,13 @@ def test_silhouette_sends_one_row_per_left_row():
 def test_silhouette_of_equal_rows_is_zero(spark):
     df = spark.createDataFrame([(i, i % 2, 0.1, 0.7) for i in range(9)], "id long, c int, a double, b double")
     assert clustering.silhouette(df, "id", F.col("c"), ["a", "b"])["silhouette"] == 0
+
+
+def test_silhouette_copies_rows_few_times(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "TILE_ROWS", 5)
+    parts = []
+    tiled = clustering.tiled
+    monkeypatch.setattr(clustering, "tiled", lambda *args: parts.append(args[6] / args[8]) or tiled(*args))
+    df = spark.createDataFrame([(i, i % 2, float(i % 7)) for i in range(120)], "id long, c int, a double")
+    clustering.silhouette(df, "id", F.col("c"), ["a"])
+    assert parts[0] <= 6
