@@ -124,3 +124,15 @@ def test_silhouette_copies_rows_few_times(spark, monkeypatch):
     df = spark.createDataFrame([(i, i % 2, float(i % 7)) for i in range(120)], "id long, c int, a double")
     clustering.silhouette(df, "id", F.col("c"), ["a"])
     assert parts[0] <= 6
+
+
+def test_kmeans_passes_hold_little_beside_a_block():
+    import tracemalloc
+
+    x = np.random.default_rng(8).random((60_000, 7))
+    block = {"x": x, "k": np.arange(len(x))}
+    tracemalloc.start()
+    clustering._run_sums(block, x[:12])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16_000_000
